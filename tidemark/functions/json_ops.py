@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _VARIANT_MAP = "map<string,variant>"
 
@@ -44,3 +45,12 @@ def encode_without_empty(struct_col: Column, fields: list[str]) -> Column:
 def jsonp(json: Column, callback: str = "cb") -> Column:
     """Wrap JSON text as a JSONP call: ``callback(json)``."""
     return F.concat(F.lit(f"{callback}("), json, F.lit(")"))
+
+
+def parse_object(json: Column | str, schema: T.StructType) -> Column:
+    """``from_json`` into ``schema`` that yields NULL, not partial fields, for input
+    that is empty, truncated, invalid or not a JSON object. Unknown properties are
+    ignored; absent ones are NULL."""
+    full = T.StructType(list(schema.fields) + [T.StructField("_corrupt", T.StringType())])
+    parsed = F.from_json(_col(json), full, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+    return F.when(parsed.isNotNull() & parsed["_corrupt"].isNull(), parsed.dropFields("_corrupt"))

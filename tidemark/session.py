@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -57,3 +59,34 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, never reused folder under the work root for one run of one job."""
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per session.
+
+    Python steps (pandas and Arrow batch functions) run in worker processes that
+    import this package; the package is zipped into the work folder and added
+    with ``addPyFile``, the programmatic form of ``--py-files``.
+    """
+    if spark.conf.get("spark.tidemark.shipped", "false") == "true":
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    # The archive is a driver-side artifact; addPyFile distributes it to the workers.
+    target = os.path.join(tempfile.mkdtemp(prefix="tidemark-pyfiles-"), "tidemark.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(base, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(target)
+    spark.conf.set("spark.tidemark.shipped", "true")
+
+
+def fs_path(uri: str) -> str:
+    """A path Python file libraries accept: ``file:`` URIs become plain local paths."""
+    if uri.startswith("file://"):
+        return uri[len("file://"):]
+    if uri.startswith("file:"):
+        return uri[len("file:"):]
+    return uri
