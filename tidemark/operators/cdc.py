@@ -21,8 +21,12 @@ MESSAGE_ID = ("topic", "kafka_partition", "kafka_offset")
 
 # Row kinds of a changelog, and their order at one log position ('-U' before '+U').
 INSERT, UPDATE_BEFORE, UPDATE_AFTER, DELETE = "+I", "-U", "+U", "-D"
-KIND_RANK = F.create_map(
-    F.lit(UPDATE_BEFORE), F.lit(0), F.lit(DELETE), F.lit(1), F.lit(INSERT), F.lit(2), F.lit(UPDATE_AFTER), F.lit(3))
+
+
+def kind_rank(kind: Column) -> Column:
+    """Order of row kinds at one log position: '-U' 0, '-D' 1, '+I' 2, '+U' 3."""
+    return (F.when(kind == UPDATE_BEFORE, 0).when(kind == DELETE, 1)
+            .when(kind == INSERT, 2).when(kind == UPDATE_AFTER, 3))
 
 
 def first_landing(messages: DataFrame) -> DataFrame:
@@ -141,7 +145,7 @@ def expand_changelog(changes: DataFrame, mode: str = "changelog", key: str = "id
             .select(*keep, F.explode(rows).alias("_row"))
             .where(F.col("_row.image").isNotNull())
             .select(*keep, F.col("_row.kind").alias("kind"), F.col("_row.image").alias("image"))
-            .withColumn("kind_rank", KIND_RANK[F.col("kind")]))
+            .withColumn("kind_rank", kind_rank(F.col("kind"))))
 
 
 def latest_by_key(changelog: DataFrame, keys: Sequence[str],
