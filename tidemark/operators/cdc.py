@@ -30,14 +30,12 @@ def kind_rank(kind: Column) -> Column:
 
 
 def first_landing(messages: DataFrame) -> DataFrame:
-    """One row per message id with its earliest ``ingest_ts``.
-
-    Redelivered copies share key and value, so any copy's payload stands for the
-    message. Partial aggregation removes copies inside each map task first.
-    """
+    """One row per message id: its first landing (earliest ``ingest_ts``) with that
+    copy's columns. Partial aggregation removes copies inside each map task first."""
     other = [c for c in messages.columns if c not in MESSAGE_ID and c != "ingest_ts"]
-    aggs = [F.min("ingest_ts").alias("ingest_ts")] + [F.any_value(c).alias(c) for c in other]
-    return messages.groupBy(*MESSAGE_ID).agg(*aggs).select(*messages.columns)
+    first = F.min_by(F.struct(*other), F.col("ingest_ts")).alias("_first")
+    return (messages.groupBy(*MESSAGE_ID).agg(F.min("ingest_ts").alias("ingest_ts"), first)
+            .select(*MESSAGE_ID, "_first.*", "ingest_ts").select(*messages.columns))
 
 
 def one_per_message(df: DataFrame) -> DataFrame:

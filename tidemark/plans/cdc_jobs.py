@@ -23,18 +23,27 @@ MEMBER_COLUMNS = ["id", "user_code", "name", "age_band", "sex", "city", "updated
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw message log, every delivered copy."""
     return read_table(spark, data_dir, "change_events")
 
 
+def _messages(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
+    """One row per message (its first landing), optionally of one topic. Jobs that
+    treat redelivered copies as one message parse this instead of the raw log."""
+    log = _log(spark, data_dir)
+    if topic is not None:
+        log = log.where(F.col("topic") == topic)
+    return cdc.first_landing(log.select(*cdc.MESSAGE_ID, "value", "ingest_ts"))
+
+
 def table_changelog(spark: SparkSession, data_dir: str, topic: str, image: T.StructType,
                     mode: str = "changelog") -> DataFrame:
     """Typed changelog of one captured table: ``kind``, the image's columns, ``src_file``,
     ``src_pos``, ``kind_rank`` and source metadata, one expansion per message."""
-    log = _log(spark, data_dir).where(F.col("topic") == topic)
-    changes = (cdc.row_changes(log, image)
-               .select(*cdc.MESSAGE_ID, "op", "before", "after", "src_file", "src_pos", "db", "tbl",
+    changes = (cdc.row_changes(_messages(spark, data_dir, topic), image)
+               .select("op", "before", "after", "src_file", "src_pos", "db", "tbl",
                        F.col("source.ts_ms").alias("src_ts_ms")))
-    rows = cdc.expand_changelog(cdc.one_per_message(changes), mode=mode)
+    rows = cdc.expand_changelog(changes, mode=mode)
     return rows.select("kind", *[F.col(f"image.{f.name}").alias(f.name) for f in image.fields],
                        "src_file", "src_pos", "kind_rank", "db", "tbl", "src_ts_ms")
 
@@ -45,8 +54,7 @@ def product_changelog(spark: SparkSession, data_dir: str, mode: str = "changelog
 
 def current_table(spark: SparkSession, data_dir: str, topic: str, image: T.StructType) -> DataFrame:
     """Current rows of one captured table keyed by ``id``: the last change per id in log order."""
-    log = _log(spark, data_dir).where(F.col("topic") == topic)
-    changes = (cdc.row_changes(log, image)
+    changes = (cdc.row_changes(_messages(spark, data_dir, topic), image)
                .select("op", "before", "after", "src_file", "src_pos", "db", "tbl",
                        F.col("source.ts_ms").alias("src_ts_ms")))
     rows = cdc.expand_changelog(changes)
@@ -71,21 +79,21 @@ def changelog_from_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row-change message as typed envelope columns, one row per message."""
-    parsed = cdc.row_changes(_log(spark, data_dir), KEY_IMAGE)
+    parsed = cdc.row_changes(_messages(spark, data_dir), KEY_IMAGE)
     out = parsed.select(
         "topic", "kafka_partition", "kafka_offset", "op", "db", "tbl",
         F.when(F.col("after").isNotNull(), F.col("after.id")).otherwise(F.col("before.id")).alias("record_id"),
         F.col("source.ts_ms").alias("src_ts_ms"), F.col("source.snapshot").alias("snapshot"),
         "src_file", "src_pos", "env_ts_ms", "wrapped",
         F.col("before").isNotNull().alias("has_before"), F.col("after").isNotNull().alias("has_after"))
-    return cdc.one_per_message(out)
+    return out
 
 
 def cdc_to_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changelog rows of all captured tables, with the image's id and change time."""
-    changes = (cdc.row_changes(_log(spark, data_dir), KEY_IMAGE)
+    changes = (cdc.row_changes(_messages(spark, data_dir), KEY_IMAGE)
                .select(*cdc.MESSAGE_ID, "op", "before", "after", "db", "tbl", "src_file", "src_pos"))
-    rows = cdc.expand_changelog(cdc.one_per_message(changes))
+    rows = cdc.expand_changelog(changes)
     image_ms = F.when(F.col("tbl") == "purchase", F.col("image.created_ms")).otherwise(F.col("image.updated_ms"))
     return rows.select("kind", "db", "tbl", F.col("image.id").alias("id"), "src_file", "src_pos",
                        image_ms.alias("image_ms"))
@@ -111,12 +119,12 @@ def changelog_to_retract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Operation name, data image as JSON and database/table names from the topic."""
-    parsed = cdc.row_changes(_log(spark, data_dir))
+    parsed = cdc.row_changes(_messages(spark, data_dir))
     db, tb = cdc.topic_parts()
     data = F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after"))
     out = parsed.select("topic", "kafka_partition", "kafka_offset", cdc.flatten_operation().alias("operation"),
                         data.alias("data"), db.alias("dbName"), tb.alias("tbName"))
-    return cdc.one_per_message(out)
+    return out
 
 
 def captured_table_with_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,22 +139,20 @@ def captured_table_with_metadata(spark: SparkSession, data_dir: str) -> DataFram
 def cdc_tagged_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Envelopes of the crm database with dbName and tableName written into both images."""
     db, _ = cdc.topic_parts()
-    log = _log(spark, data_dir).where(db == "crm")
-    parsed = cdc.row_changes(log)
+    parsed = cdc.row_changes(_messages(spark, data_dir).where(db == "crm"))
     rid = F.when(F.col("after").isNotNull(), F.get_json_object("after", "$.id")) \
         .otherwise(F.get_json_object("before", "$.id")).cast("bigint")
     out = parsed.select(
         "topic", "kafka_partition", "kafka_offset", "op", rid.alias("id"), "src_file", "src_pos",
         tag_image("before", F.col("db"), F.col("tbl")).alias("before_json"),
         tag_image("after", F.col("db"), F.col("tbl")).alias("after_json"))
-    return cdc.one_per_message(out)
+    return out
 
 
 def cdc_startup_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages kept under each startup mode: initial, earliest and a log position."""
-    parsed = cdc.row_changes(_log(spark, data_dir), KEY_IMAGE)
-    base = cdc.one_per_message(parsed.select(
-        *cdc.MESSAGE_ID, "db", "tbl", cdc.record_id().alias("id"), "op", "src_file", "src_pos"))
+    parsed = cdc.row_changes(_messages(spark, data_dir), KEY_IMAGE)
+    base = parsed.select(*cdc.MESSAGE_ID, "db", "tbl", cdc.record_id().alias("id"), "op", "src_file", "src_pos")
     parts = [msg.startup(base, "initial").withColumn("mode", F.lit("initial")),
              msg.startup(base, "earliest").withColumn("mode", F.lit("earliest")),
              msg.startup(base, "position", ("binlog.000150", 0)).withColumn("mode", F.lit("position"))]
@@ -162,22 +168,22 @@ def cdc_table_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route non-delete changes by lower-case ``db_table`` to named outputs, the rest to 'side'."""
-    parsed = cdc.row_changes(_log(spark, data_dir), KEY_IMAGE).where(F.col("op") != "d")
+    parsed = cdc.row_changes(_messages(spark, data_dir), KEY_IMAGE).where(F.col("op") != "d")
     db, tb = cdc.topic_parts()
     routed = msg.route(parsed.withColumn("dbName", db).withColumn("tbName", tb), "dbName", "tbName",
                        {"shop_product": "product", "crm_member": "member"}, default="side")
     out = routed.select(F.col("route").alias("output"), "dbName", "tbName", F.col("after.id").alias("id"),
                         F.col("after.name").alias("name"), "src_file", "src_pos", *cdc.MESSAGE_ID)
-    return cdc.one_per_message(out).drop("topic")
+    return out.drop("topic")
 
 
 def cdc_schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema-change events of the log, kept apart from data events."""
-    parsed = cdc.parse_envelopes(_log(spark, data_dir)).where(cdc.is_ddl_event())
+    parsed = cdc.parse_envelopes(_messages(spark, data_dir)).where(cdc.is_ddl_event())
     out = parsed.select(*cdc.MESSAGE_ID, F.col("database_name").alias("database"),
                         F.col("source.table").alias("tbl"), "ddl", F.col("source.file").alias("src_file"),
                         F.col("source.pos").alias("src_pos"), F.col("source.ts_ms").alias("src_ts_ms"))
-    return cdc.one_per_message(out).drop(*cdc.MESSAGE_ID)
+    return out.drop(*cdc.MESSAGE_ID)
 
 
 def cdc_dedup_replays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,17 +205,16 @@ def topic_offset_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fn_local_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each change's operation instant, and its wall time in Asia/Shanghai."""
-    parsed = cdc.row_changes(_log(spark, data_dir), KEY_IMAGE)
+    parsed = cdc.row_changes(_messages(spark, data_dir), KEY_IMAGE)
     op_ts = F.timestamp_millis(F.col("source.ts_ms"))
     out = parsed.select(*cdc.MESSAGE_ID, op_ts.alias("op_ts"),
                         F.to_timestamp_ntz(F.from_utc_timestamp(op_ts, "Asia/Shanghai")).alias("op_local"))
-    return cdc.one_per_message(out)
+    return out
 
 
 def change_latency_by_table_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capture lag per table and hour: count, approximate median and 99th percentile, maximum."""
-    first = cdc.first_landing(_log(spark, data_dir).select(*cdc.MESSAGE_ID, "value", "ingest_ts"))
-    parsed = cdc.row_changes(first, KEY_IMAGE).where(F.col("op") != "r")
+    parsed = cdc.row_changes(_messages(spark, data_dir), KEY_IMAGE).where(F.col("op") != "r")
     lag = F.unix_millis("ingest_ts") - F.col("source.ts_ms")
     rows = parsed.select("db", "tbl", F.date_trunc("hour", F.timestamp_millis("source.ts_ms")).alias("hour"),
                          lag.alias("lag_ms"))

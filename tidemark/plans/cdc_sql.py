@@ -9,9 +9,10 @@ The shared pieces below are plain text joined into those constants.
 # the envelope is the 'payload' object when there is one.
 _MESSAGES = """
 msgs AS (
-  SELECT topic, kafka_partition, kafka_offset, any_value(msg_key) AS msg_key, any_value(value) AS value,
-         min(ingest_ts) AS ingest_ts
-  FROM change_events GROUP BY topic, kafka_partition, kafka_offset
+  SELECT topic, kafka_partition, kafka_offset, f.msg_key AS msg_key, f.value AS value, ingest_ts
+  FROM (SELECT topic, kafka_partition, kafka_offset, min(ingest_ts) AS ingest_ts,
+               arg_min({'msg_key': msg_key, 'value': value}, ingest_ts) AS f
+        FROM change_events GROUP BY topic, kafka_partition, kafka_offset) g
 ),
 objs AS (
   SELECT m.*, CASE WHEN json_type(j, '$.payload') = 'OBJECT' THEN json_extract(j, '$.payload') ELSE j END AS e,

@@ -261,7 +261,7 @@ def json_extract(spark: SparkSession, data_dir: str) -> DataFrame:
                           T.StructField("after", T.StructType([T.StructField("id", T.LongType()),
                                                                T.StructField("name", T.StringType())]))])
     schema = T.StructType(list(inner.fields) + [T.StructField("payload", inner)])
-    log = cdc.one_per_message(read_table(spark, data_dir, "change_events").select(*cdc.MESSAGE_ID, "value"))
+    log = cdc.first_landing(read_table(spark, data_dir, "change_events").select(*cdc.MESSAGE_ID, "value", "ingest_ts"))
     e = parse_object("value", schema)
     env = F.when(e["payload"].isNotNull(), e["payload"]).otherwise(e.dropFields("payload"))
     out = log.select(*cdc.MESSAGE_ID, env.alias("e"))
