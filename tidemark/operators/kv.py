@@ -43,8 +43,7 @@ def current_store(writes: DataFrame) -> DataFrame:
     alive = (F.col("last_set").isNotNull()
              & (F.col("last_set.seq") > F.coalesce(F.col("last_del"), F.lit(-1)))
              & (F.col("last_set.seq") > F.coalesce(key_del, F.lit(-1))))
-    return (per_entry.where(F.col("last_set").isNotNull())
-            .withColumn("_alive", alive).where("_alive")
+    return (per_entry.withColumn("_alive", alive).where("_alive")
             .select(*ENTRY, "last_set.value", "last_set.seq", "last_set.written_at", "last_set.ttl_seconds"))
 
 
