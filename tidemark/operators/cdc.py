@@ -61,7 +61,9 @@ def parse_envelopes(messages: DataFrame, image_type: T.DataType = T.StringType()
     """
     m = F.from_json(F.col(value_col), message_schema(image_type),
                     {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
-    df = messages.withColumn("_m", m)
+    # The parse sits in a one-row generator: filters on its fields then stay above
+    # it instead of being pushed below with the parse copied into each predicate.
+    df = messages.select(*messages.columns, F.explode(F.array(m)).alias("_m"))
     wrapped = F.col("_m.payload").isNotNull()
 
     def pick(field: str) -> Column:
