@@ -1,4 +1,4 @@
-"""Comparison of a Spark result with the rows of reference SQL run by DuckDB."""
+"""Comparison of a Spark result with the rows of expected-result SQL run by DuckDB."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the change-capture jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the change-capture jobs return.
 
 Each constant is one complete query over the input tables registered as views
 under their own names; tests run it and compare its rows with the Spark job's.

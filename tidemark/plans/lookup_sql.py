@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the lookup, key-value, relational
+"""Expected-result SQL (DuckDB dialect) stating what the lookup, key-value, relational
 and lake jobs return, over the input tables registered as views of their names."""
 
 from tidemark.plans.cdc_sql import _CHANGELOG, _MESSAGES
