@@ -130,3 +130,14 @@ def register(spark: SparkSession, path: str, database: str, table: str, schema_d
               f"PARTITIONED BY ({', '.join(partition_by)}) LOCATION '{path}'")
     spark.catalog.recoverPartitions(name)
     return name
+
+
+def append_commit(spark: SparkSession, changes: DataFrame, table: str, commit: int) -> bool:
+    """Append one commit of change rows to a table's change log, as folder
+    ``changes/commit=<n>``. A commit already written completely is not written
+    again. Returns False when it was already there."""
+    target = f"{table}/changes/commit={commit}"
+    if path_exists(spark, f"{target}/_SUCCESS"):
+        return False
+    changes.write.mode("overwrite").parquet(target)
+    return True
