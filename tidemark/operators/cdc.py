@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,12 +30,16 @@ def kind_rank(kind: Column) -> Column:
 
 
 def first_landing(messages: DataFrame) -> DataFrame:
-    """One row per message id: its first landing (earliest ``ingest_ts``) with that
-    copy's columns. Partial aggregation removes copies inside each map task first."""
-    other = [c for c in messages.columns if c not in MESSAGE_ID and c != "ingest_ts"]
-    first = F.min_by(F.struct(*other), F.col("ingest_ts")).alias("_first")
-    return (messages.groupBy(*MESSAGE_ID).agg(F.min("ingest_ts").alias("ingest_ts"), first)
-            .select(*MESSAGE_ID, "_first.*", "ingest_ts").select(*messages.columns))
+    """One row per message id: its first landing (earliest ``ingest_ts``), with that
+    copy's columns.
+
+    A window over the message id keeps the first copy. Its groups are the copies
+    of one message, a handful of rows, so no task ever holds a large group; and
+    since copies are rare, a map-side partial aggregate would save little while
+    costing a sort of every input split before the shuffle.
+    """
+    first = F.row_number().over(Window.partitionBy(*MESSAGE_ID).orderBy("ingest_ts"))
+    return messages.withColumn("_copy", first).where(F.col("_copy") == 1).drop("_copy")
 
 
 def one_per_message(df: DataFrame) -> DataFrame:
@@ -99,10 +103,8 @@ def row_changes(messages: DataFrame, image_type: T.DataType = T.StringType()) ->
     source table names as columns."""
     return (parse_envelopes(messages, image_type)
             .where(is_row_change())
-            .withColumn("src_file", F.col("source.file"))
-            .withColumn("src_pos", F.col("source.pos"))
-            .withColumn("db", F.col("source.db"))
-            .withColumn("tbl", F.col("source.table")))
+            .select("*", F.col("source.file").alias("src_file"), F.col("source.pos").alias("src_pos"),
+                    F.col("source.db").alias("db"), F.col("source.table").alias("tbl")))
 
 
 def record_id(key: str = "id", image_is_json: bool = False) -> Column:
@@ -144,8 +146,8 @@ def expand_changelog(changes: DataFrame, mode: str = "changelog", key: str = "id
     return (changes
             .select(*keep, F.explode(rows).alias("_row"))
             .where(F.col("_row.image").isNotNull())
-            .select(*keep, F.col("_row.kind").alias("kind"), F.col("_row.image").alias("image"))
-            .withColumn("kind_rank", kind_rank(F.col("kind"))))
+            .select(*keep, F.col("_row.kind").alias("kind"), F.col("_row.image").alias("image"),
+                    kind_rank(F.col("_row.kind")).alias("kind_rank")))
 
 
 def latest_by_key(changelog: DataFrame, keys: Sequence[str],
