@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions.envelope import (KEY_IMAGE, MEMBER_IMAGE, MEMBER_TOPIC, PRODUCT_IMAGE, PRODUCT_TOPIC,
                                          PURCHASE_IMAGE, PURCHASE_TOPIC)
+from tidemark.functions.columns import wall_time
 from tidemark.functions.json_ops import tag_image
 from tidemark.operators import cdc
 from tidemark.sources import messages as msg
@@ -207,8 +208,7 @@ def fn_local_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each change's operation instant, and its wall time in Asia/Shanghai."""
     parsed = cdc.row_changes(_messages(spark, data_dir), KEY_IMAGE)
     op_ts = F.timestamp_millis(F.col("source.ts_ms"))
-    out = parsed.select(*cdc.MESSAGE_ID, op_ts.alias("op_ts"),
-                        F.to_timestamp_ntz(F.from_utc_timestamp(op_ts, "Asia/Shanghai")).alias("op_local"))
+    out = parsed.select(*cdc.MESSAGE_ID, op_ts.alias("op_ts"), wall_time(op_ts, "Asia/Shanghai").alias("op_local"))
     return out
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.functions.columns import epoch_millis_text, text_to_int
 from tidemark.functions.json_ops import encode_without_empty, json_object_to_text_map, jsonp, parse_object
 from tidemark.operators import cdc, kv
 from tidemark.operators.constraints import key_violations
@@ -310,16 +311,10 @@ def access_log_site_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     log = read_table(spark, data_dir, "access_log").where(F.col("userId") > 7)
     sites = read_table(spark, data_dir, "sites").select("main_site_id", F.col("site_name").alias("siteName"))
     out = lookup(log, sites, text_to_int("siteId"), "main_site_id")
-    tss = F.from_unixtime(F.floor(F.col("ts") / 1000), "yyyy-MM-dd HH:mm:ss")
+    tss = epoch_millis_text("ts", "yyyy-MM-dd HH:mm:ss")
     return out.select(tss.alias("tss"), "userId", "eventType", "siteId", "siteName")
 
 
-def text_to_int(col: str):
-    """Text to INT: optional '-' and 1 to 10 ASCII digits after trimming spaces, within range; else NULL."""
-    t = F.trim(F.col(col), F.lit(" "))
-    return F.when(t.rlike(r"^-?[0-9]{1,10}$"), t.try_cast("int"))
-
-
 def student_weighted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per student under 20, the sum of 0.7 * score1 + 0.3 * score2 over exams with score1 above 60."""
     students = read_table(spark, data_dir, "students").where(F.col("age") < 20)
@@ -339,3 +334,27 @@ def sink_text(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_work_dir(spark, "text-sink")
     rows.select(line.alias("value")).write.text(path)
     return spark.read.text(path).withColumnRenamed("value", "line")
+
+
+def kv_pairs_exploded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ``name=value`` item of the store's current pair values (db 1) as a row,
+    through a lateral table function joined in SQL."""
+    from tidemark.operators.udf import PAIR_ITEMS_TYPE, PairItems, register_table_function
+    ship_package(spark)
+    register_table_function(spark, "pair_items", PairItems, PAIR_ITEMS_TYPE)
+    kv_final(spark, data_dir, 1).select("key", "value").createOrReplaceTempView("kv_pairs_current")
+    return spark.sql("SELECT p.key, p.pos, p.name, p.value FROM kv_pairs_current c, "
+                     "LATERAL pair_items(c.key, c.value) p")
+
+
+def purchase_value_by_status_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current purchases per status and their value in cents, in SQL over a named view
+    with a registered SQL function for the decimal-to-cents conversion."""
+    from tidemark.operators.udf import as_view, register_sql_function
+    from tidemark.plans.cdc_jobs import current_purchases
+    register_sql_function(spark, "to_cents", "amount STRING", "BIGINT",
+                          "CAST(TRY_CAST(amount AS DECIMAL(24, 6)) * 100 AS BIGINT)")
+    cur = current_purchases(spark, data_dir).select("id", "status", "amount")
+    as_view(cur, ["purchase_id", "status", "amount"], "current_purchases")
+    return spark.sql("SELECT status, count(*) AS purchases, sum(to_cents(amount)) AS amount_cents "
+                     "FROM current_purchases GROUP BY status")

@@ -214,3 +214,106 @@ SELECT id, kind, price_cents, src_file, src_pos, kind IN ('-D', '-U') AS deleted
     src_file, src_pos, row_number() OVER (PARTITION BY CAST(img->>'$.id' AS BIGINT)
                                          ORDER BY src_file DESC, src_pos DESC, kind_rank DESC) AS rn
   FROM changelog WHERE topic = 'lakesrc.shop.product') t WHERE rn = 1"""
+
+METRIC_POINTS = """
+WITH p AS (
+  SELECT payload_id, CAST(CAST(body AS JSON) AS JSON[]) AS arr FROM json_payloads
+  WHERE kind = 'series' AND CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END
+),
+s AS (SELECT payload_id, unnest(arr) AS elem, unnest(generate_series(0, len(arr) - 1)) AS series_no FROM p),
+o AS (SELECT * FROM s WHERE json_type(elem) = 'OBJECT' AND json_type(elem, '$.dps') = 'OBJECT'),
+k AS (SELECT payload_id, series_no, elem,
+             unnest(map_entries(CAST(json_extract(elem, '$.dps') AS MAP(VARCHAR, JSON)))) AS e FROM o)
+SELECT payload_id, CAST(series_no AS INTEGER) AS series_no, elem->>'$.metric' AS metric, CAST(e.key AS BIGINT) AS ts,
+  TRY_CAST(json_extract_string(e.value, '$') AS DOUBLE) AS value
+FROM k WHERE regexp_full_match(e.key, '-?[0-9]+') AND TRY_CAST(e.key AS BIGINT) IS NOT NULL"""
+
+TREE_NODES = """
+WITH p AS (
+  SELECT payload_id, CAST(CAST(body AS JSON) AS JSON[]) AS arr FROM json_payloads
+  WHERE kind = 'tree' AND CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END
+),
+s AS (SELECT payload_id, unnest(arr) AS n, unnest(generate_series(0, len(arr) - 1)) AS node_no FROM p)
+SELECT payload_id, CAST(node_no AS INTEGER) AS node_no, TRY_CAST(n->>'$.id' AS INTEGER) AS id,
+  TRY_CAST(n->>'$.pId' AS INTEGER) AS pId, n->>'$.name' AS name, TRY_CAST(n->>'$.open' AS BOOLEAN) AS open
+FROM s WHERE json_type(n) = 'OBJECT'"""
+
+PROFILE_MAPS = "WITH" + _KV_FINAL + """
+SELECT key, CASE WHEN ok THEN map_from_entries(list_transform(
+                  map_entries(CAST(CAST(value AS JSON) AS MAP(VARCHAR, JSON))),
+                  lambda e: {'k': e.key, 'v': json_extract_string(e.value, '$')})) END AS attrs
+FROM kv_obj WHERE db = 0"""
+
+PATCHED_MEMBERS = _CURRENT_MEMBERS.replace("WITH", "WITH" + _KV_FINAL + ",", 1) + """
+SELECT m.id, m.user_code,
+  CASE WHEN k.ok AND json_extract(k.value, '$.age') IS NOT NULL THEN k.value->>'$.age' ELSE m.age_band END AS age_band,
+  CASE WHEN k.ok AND json_extract(k.value, '$.sex') IS NOT NULL THEN k.value->>'$.sex' ELSE m.sex END AS sex,
+  coalesce(k.ok, false) AS patched
+FROM members m LEFT JOIN kv_obj k ON k.db = 0 AND m.user_code = k.key"""
+
+_PRODUCT_UPSERT_FORM = "WITH" + _MESSAGES + """,
+up AS (
+  SELECT b AS img, '-D' AS kind, 1 AS kind_rank, src_file, src_pos, src_ts_ms FROM changes
+  WHERE topic = 'lakesrc.shop.product' AND b IS NOT NULL
+    AND (op = 'd' OR (op = 'u' AND (a IS NULL OR (b->>'$.id') IS DISTINCT FROM (a->>'$.id'))))
+  UNION ALL SELECT a, '+U', 3, src_file, src_pos, src_ts_ms FROM changes
+  WHERE topic = 'lakesrc.shop.product' AND a IS NOT NULL AND op = 'u'
+  UNION ALL SELECT a, '+I', 2, src_file, src_pos, src_ts_ms FROM changes
+  WHERE topic = 'lakesrc.shop.product' AND a IS NOT NULL AND op IN ('r', 'c')
+),
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY CAST(img->>'$.id' AS BIGINT)
+                                              ORDER BY src_file DESC, src_pos DESC, kind_rank DESC) AS rn FROM up) t
+  WHERE rn = 1
+)"""
+
+COMPACTED_PRODUCT_BASE = _PRODUCT_UPSERT_FORM + """
+SELECT CAST(img->>'$.id' AS BIGINT) AS id, img->>'$.name' AS name, CAST(img->>'$.price_cents' AS BIGINT) AS price_cents,
+  CAST(img->>'$.updated_ms' AS BIGINT) AS updated_ms, src_file, src_pos, kind = '-D' AS deleted
+FROM latest WHERE NOT (kind = '-D' AND src_ts_ms < 1772755200000)"""
+
+PRODUCTS_MERGED_ON_READ = _PRODUCT_UPSERT_FORM + """
+SELECT CAST(img->>'$.id' AS BIGINT) AS id, img->>'$.sku' AS sku, img->>'$.name' AS name,
+  img->>'$.description' AS description, CAST(img->>'$.weight' AS DOUBLE) AS weight,
+  CAST(img->>'$.price_cents' AS BIGINT) AS price_cents, CAST(img->>'$.updated_ms' AS BIGINT) AS updated_ms
+FROM latest WHERE kind <> '-D'"""
+
+PRODUCT_STATES_PER_COMMIT = "WITH" + _MESSAGES + """,
+ch AS (
+  SELECT CAST(ingest_ts AT TIME ZONE 'UTC' AS DATE) AS commit_date,
+    CAST(CASE WHEN op = 'd' THEN b->>'$.id' ELSE a->>'$.id' END AS BIGINT) AS id,
+    CASE WHEN op = 'd' THEN NULL ELSE a->>'$.name' END AS name, op = 'd' AS deleted,
+    CASE WHEN op = 'd' THEN 1 ELSE 2 END AS kind_rank, src_file, src_pos
+  FROM changes WHERE topic = 'lakesrc.shop.product' AND ((op = 'd' AND b IS NOT NULL) OR (op <> 'd' AND a IS NOT NULL))
+),
+touched AS (SELECT DISTINCT commit_date, id FROM ch)
+SELECT commit_date, id, CASE WHEN s.deleted THEN NULL ELSE s.name END AS name, s.deleted AS deleted
+FROM (SELECT t.commit_date, t.id, arg_max({'name': c.name, 'deleted': c.deleted},
+                                           {'f': c.src_file, 'p': c.src_pos, 'r': c.kind_rank}) AS s
+      FROM touched t JOIN ch c ON c.id = t.id AND c.commit_date <= t.commit_date
+      GROUP BY t.commit_date, t.id) t"""
+
+SPEC_VALIDATION = """
+SELECT * FROM (VALUES ('s_ok', true, NULL), ('s_missing', false, 'missing_generator'),
+  ('s_rate', false, 'null_rate_out_of_range'), ('s_len0', false, 'length_below_one'),
+  ('s_len_scalar', false, 'length_on_non_collection'), ('s_type', false, 'unsupported_type'))
+  AS t(spec, accepted, reason)"""
+
+PAIR_ITEMS_OF_CURRENT_VALUES = "WITH" + _KV_FINAL + """,
+items AS (
+  SELECT key, unnest(string_split(value, ',')) AS item,
+         unnest(generate_series(0, len(string_split(value, ',')) - 1)) AS pos
+  FROM kv_last WHERE db = 1 AND value IS NOT NULL
+)
+SELECT key, CAST(pos AS INTEGER) AS pos, split_part(item, '=', 1) AS name, substr(item, strpos(item, '=') + 1) AS value
+FROM items WHERE strpos(item, '=') > 0"""
+
+PURCHASE_VALUE_BY_STATUS = "WITH" + _MESSAGES + "," + _CHANGELOG + """,
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY CAST(img->>'$.id' AS BIGINT)
+                               ORDER BY src_file DESC, src_pos DESC, kind_rank DESC) AS rn
+  FROM changelog WHERE topic = 'lakesrc.shop.purchase'
+)
+SELECT img->>'$.status' AS status, count(*) AS purchases,
+  sum(CAST(TRY_CAST(img->>'$.amount' AS DECIMAL(24, 6)) * 100 AS BIGINT)) AS amount_cents
+FROM ranked WHERE rn = 1 AND kind IN ('+I', '+U') GROUP BY 1"""
