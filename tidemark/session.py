@@ -36,6 +36,20 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     return spark
 
 
+def size_for_input(spark: SparkSession, input_bytes: int, target_partition_bytes: int = 256 << 20) -> int:
+    """Size shuffles for an input of ``input_bytes``: about one shuffle partition per
+    ``target_partition_bytes`` (at least the cluster's parallelism), scan splits of
+    the same size, and adaptive coalescing toward it. At 100 TB this gives some
+    400,000 partitions of 256 MiB, each fitting comfortably in an executor task;
+    adaptive execution merges the small ones and splits skewed ones."""
+    parallelism = spark.sparkContext.defaultParallelism
+    partitions = max(parallelism, -(-input_bytes // target_partition_bytes))
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(target_partition_bytes))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(target_partition_bytes))
+    return partitions
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for written tables, stream checkpoints and lineage cuts.
 
