@@ -1,6 +1,7 @@
 """Streaming forms against their batch results, restarts, and TTL reloads."""
 
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -79,3 +80,37 @@ def test_dimension_reloads_only_after_ttl(spark):
     assert [results[b] for b in sorted(results)] == [
         [("k", "v1"), ("missing", None)], [("k", "v1"), ("missing", None)], [("k", "v2"), ("missing", None)]]
     assert [m[1:] for m in sorted(metrics)] == [(2, 1), (2, 1), (2, 1)]
+
+
+def test_watermark_dedup_drops_repeats_and_late_rows(spark):
+    from tidemark.streaming.jobs import dedup_impressions
+    work = new_work_dir(spark, "test-dedup")
+    batches = [
+        [(1, "u", "1", "2026-03-01 10:00:00", "2026-03-01 10:00:01"),
+         (1, "u", "1", "2026-03-01 10:00:00", "2026-03-01 10:00:01"),
+         (2, "u", "1", "2026-03-01 12:00:00", "2026-03-01 12:00:01")],
+        [(5, "u", "1", "2026-03-01 12:10:00", "2026-03-01 12:10:01")],
+        # Log 3 is over two hours behind the watermark of the earlier batches; log 2 repeats.
+        # Late rows are judged against the previous batch's watermark, hence the batch above.
+        [(3, "u", "1", "2026-03-01 09:00:00", "2026-03-01 12:30:00"),
+         (2, "u", "1", "2026-03-01 12:00:00", "2026-03-01 12:30:00"),
+         (4, "u", "1", "2026-03-01 11:30:00", "2026-03-01 12:30:00")],
+    ]
+    for i, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, "log_id long, user_id string, site_id string, event_ts string, arrival_ts string")
+        df.selectExpr("log_id", "user_id", "site_id", "to_timestamp_ntz(event_ts) AS event_ts",
+                      "to_timestamp_ntz(arrival_ts) AS arrival_ts").coalesce(1).write.parquet(f"{work}/in/part={i}")
+        time.sleep(1.5)  # files are read in modification-time order
+    out = dedup_impressions(spark, f"{work}/in", f"{work}/t", f"{work}/cp", max_files_per_trigger=1)
+    assert sorted(r.log_id for r in out.collect()) == [1, 2, 4, 5]
+
+
+def test_generated_stream_matches_the_batch_table(spark, data_root):
+    from tidemark.plans.gen_jobs import GEN_TABLE_SEED, gen_table, gen_table_fields
+    from tidemark.streaming import jobs
+    d = _small(data_root)
+    work = new_work_dir(spark, "test-gen-stream")
+    stream = jobs.generated_stream(spark, gen_table_fields(spark, d), GEN_TABLE_SEED, rows_per_second=40, n=100)
+    got = jobs.run_generated_stream(spark, stream, f"{work}/t", f"{work}/cp", 100)
+    want = gen_table(spark, d, n=100)
+    assert sorted(got.collect()) == sorted(want.collect())
