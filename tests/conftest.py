@@ -10,7 +10,8 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 @pytest.fixture(scope="session")
 def spark():
     from tidemark.session import build_session
-    session = build_session("local[4]", shuffle_partitions=8)
+    session = build_session("local[4]", shuffle_partitions=8,
+                            extra={"spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="tidemark-warehouse-")})
     session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-test-"))
     yield session
     session.stop()

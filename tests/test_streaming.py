@@ -114,3 +114,17 @@ def test_generated_stream_matches_the_batch_table(spark, data_root):
     got = jobs.run_generated_stream(spark, stream, f"{work}/t", f"{work}/cp", 100)
     want = gen_table(spark, d, n=100)
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_generated_probe_stream_is_rate_limited_and_matches_batch(spark, data_root):
+    from tidemark.plans import gen_jobs
+    from tidemark.streaming import jobs
+    d = _small(data_root)
+    work = new_work_dir(spark, "test-probe-stream")
+    stream = gen_jobs.generated_probe_stream(spark, d, n=30, rows_per_second=10)
+    got = jobs.run_generated_stream(spark, stream, f"{work}/t", f"{work}/cp", 30)
+    per_batch = spark.read.parquet(f"{work}/t").groupBy("batch").count().collect()
+    assert len(per_batch) >= 3 and all(r["count"] <= 10 for r in per_batch)
+    want = gen_jobs.generated_probe_kv_lookup(spark, d, n=30)
+    cols = ["log_id", "user_id", "age", "sex"]
+    assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())

@@ -34,12 +34,16 @@ def test_computed_columns_views_and_inserts(spark):
     df = spark.createDataFrame([(1, "a")], "x long, y string")
     named = udf.as_view(udf.with_computed(df, {"z": "x * 10"}), ["p", "q", "r"], "computed_view")
     assert spark.sql("SELECT r FROM computed_view").first().r == 10 and named.columns == ["p", "q", "r"]
-    spark.sql("CREATE TABLE IF NOT EXISTS insert_target (age STRING, sex STRING) USING parquet")
+    import uuid
+
+    from tidemark.session import new_work_dir
+    table = f"insert_target_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE TABLE {table} (age STRING, sex STRING) USING parquet LOCATION '{new_work_dir(spark, table)}'")
     src = spark.createDataFrame([("F", "30")], "sex string, age string")
-    udf.insert_by_position(src, "insert_target", overwrite=True)
-    assert tuple(spark.table("insert_target").first()) == ("F", "30")
-    udf.insert_by_name(spark, src, "insert_target", overwrite=True)
-    assert tuple(spark.table("insert_target").first()) == ("30", "F")
+    udf.insert_by_position(src, table, overwrite=True)
+    assert tuple(spark.table(table).first()) == ("F", "30")
+    udf.insert_by_name(spark, src, table, overwrite=True)
+    assert tuple(spark.table(table).first()) == ("30", "F")
 
 
 def test_column_helpers(spark):

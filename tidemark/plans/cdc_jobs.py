@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions.envelope import (KEY_IMAGE, MEMBER_IMAGE, MEMBER_TOPIC, PRODUCT_IMAGE, PRODUCT_TOPIC,
                                          PURCHASE_IMAGE, PURCHASE_TOPIC)
-from tidemark.functions.columns import wall_time
+from tidemark.functions.columns import utc_hour, wall_time
 from tidemark.functions.json_ops import tag_image
 from tidemark.operators import cdc
 from tidemark.sources import messages as msg
@@ -216,7 +216,7 @@ def change_latency_by_table_hour(spark: SparkSession, data_dir: str) -> DataFram
     """Capture lag per table and hour: count, approximate median and 99th percentile, maximum."""
     parsed = cdc.row_changes(_messages(spark, data_dir), KEY_IMAGE).where(F.col("op") != "r")
     lag = F.unix_millis("ingest_ts") - F.col("source.ts_ms")
-    rows = parsed.select("db", "tbl", F.date_trunc("hour", F.timestamp_millis("source.ts_ms")).alias("hour"),
+    rows = parsed.select("db", "tbl", utc_hour(F.timestamp_millis("source.ts_ms")).alias("hour"),
                          lag.alias("lag_ms"))
     return rows.groupBy("db", "tbl", "hour").agg(
         F.count("*").alias("messages"),

@@ -136,7 +136,36 @@ def gen_spec_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "spec string, accepted boolean, reason string")
 
 
-def generated_probe_kv_lookup(spark: SparkSession, data_dir: str, n: int = 100_000, seed: int = 5,
+PROBE_SEED = 5
+
+
+def probe_fields() -> list[Field]:
+    return [Field("log_id", "bigint", g.int_range(1, 10)), Field("user_no", "int", g.int_range(1000, 1099, "int"))]
+
+
+def profile_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final JSON profiles of the key-value store (db 0): age and sex per user code."""
+    writes = read_table(spark, data_dir, "kv_writes").where(F.col("db") == 0)
+    return final_entries(writes.select("key", "field", "value", "op", "seq"), ("key",)) \
+        .select("key", json_profile("value", [("age", "string"), ("sex", "string")]).alias("p"))
+
+
+def generated_probe_stream(spark: SparkSession, data_dir: str, n: int | None = None,
+                           rows_per_second: int = 10) -> DataFrame:
+    """The probe rows as a live stream of at most ``rows_per_second`` rows per second,
+    ``event_time`` being the processing instant of each micro-batch, enriched by a
+    stream-static left join with the profile store."""
+    from tidemark.functions.columns import processing_time
+    from tidemark.streaming.jobs import generated_stream
+    rows = generated_stream(spark, probe_fields(), PROBE_SEED, rows_per_second, n, num_partitions=1)
+    probes = rows.select("row_id", "log_id", F.concat(F.lit("u"), F.col("user_no").cast("string")).alias("user_id"),
+                         processing_time().alias("event_time"))
+    out = lookup(probes, profile_store(spark, data_dir), F.col("user_id"), "key")
+    return out.select("row_id", "log_id", "user_id", "event_time", F.col("p.age").alias("age"),
+                      F.col("p.sex").alias("sex"))
+
+
+def generated_probe_kv_lookup(spark: SparkSession, data_dir: str, n: int = 100_000, seed: int = PROBE_SEED,
                               rows_per_second: int = 10) -> DataFrame:
     """Generated probes enriched from the JSON profile store (db 0, final state).
 
@@ -144,15 +173,11 @@ def generated_probe_kv_lookup(spark: SparkSession, data_dir: str, n: int = 100_0
     the rate limit: the job start plus ``row_id / rows_per_second`` seconds.
     The streaming form is ``tidemark.streaming.generated.rate_limited_rows``.
     """
-    rows = g.generate(spark, [Field("log_id", "bigint", g.int_range(1, 10)),
-                              Field("user_no", "int", g.int_range(1000, 1099, "int"))], n, seed, with_row_id=True)
+    rows = g.generate(spark, probe_fields(), n, seed, with_row_id=True)
     start = F.date_trunc("millisecond", F.current_timestamp())
     probes = rows.select("log_id", F.concat(F.lit("u"), F.col("user_no").cast("string")).alias("user_id"),
                          F.timestamp_micros(F.unix_micros(start)
                                             + (F.col("row_id") * 1_000_000 / rows_per_second).cast("bigint"))
                          .alias("event_time"))
-    writes = read_table(spark, data_dir, "kv_writes").where(F.col("db") == 0)
-    store = final_entries(writes.select("key", "field", "value", "op", "seq"), ("key",)) \
-        .select("key", json_profile("value", [("age", "string"), ("sex", "string")]).alias("p"))
-    out = lookup(probes, store, F.col("user_id"), "key")
+    out = lookup(probes, profile_store(spark, data_dir), F.col("user_id"), "key")
     return out.select("log_id", "user_id", "event_time", F.col("p.age").alias("age"), F.col("p.sex").alias("sex"))

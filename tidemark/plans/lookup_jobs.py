@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.columns import epoch_millis_text, text_to_int
+from tidemark.functions.columns import epoch_millis_text, ntz_as_utc_micros, text_to_int, utc_instant
 from tidemark.functions.json_ops import encode_without_empty, json_object_to_text_map, jsonp, parse_object
 from tidemark.operators import cdc, kv
 from tidemark.operators.constraints import key_violations
@@ -156,7 +156,7 @@ def lookup_refresh(spark: SparkSession, data_dir: str, ttl_seconds: int = 3600)
         raise ValueError("ttl_seconds must be positive")
     ttl_us = ttl_seconds * 1_000_000
     imps = _impressions(spark, data_dir).withColumn(
-        "_reload", F.floor(F.unix_micros(F.col("arrival_ts").cast("timestamp")) / ttl_us).cast("bigint"))
+        "_reload", F.floor(ntz_as_utc_micros("arrival_ts") / ttl_us).cast("bigint"))
     writes = read_table(spark, data_dir, "kv_writes").where(F.col("db") == 0)
     # A write is visible from the first reload at or after it.
     per_period = (writes.withColumn("_reload", F.ceil(F.unix_micros("written_at") / ttl_us).cast("bigint"))
@@ -208,7 +208,7 @@ def kv_current_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kv_expire(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries alive at 2026-03-08 00:00 UTC under each setting write's time-to-live."""
-    now = F.lit("2026-03-08 00:00:00").cast("timestamp")
+    now = utc_instant("2026-03-08 00:00:00")
     return kv.alive_at(read_table(spark, data_dir, "kv_writes"), now).select(
         "db", "key", "field", "value", "expires_at")
 
