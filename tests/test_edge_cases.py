@@ -208,3 +208,26 @@ def test_range_predicates_cover_everything():
     preds = range_predicates("k", 10, 90, 8)
     assert len(preds) == 8 and "IS NULL" in preds[0] and preds[-1].startswith("k >=")
     assert list(itertools.islice(range_predicates("k", 5, 5, 4), 2)) == ["1 = 1"]
+
+
+def test_error_policies_and_counts(spark, data_root):
+    from pyspark.sql import Observation
+
+    from tidemark.plans import proto_jobs
+    d = f"{data_root}/sf0.001"
+    obs = Observation("status_counts")
+    rows = proto_jobs.proto_bad_records(spark, d, "null", observation=obs).collect()
+    counts = obs.get
+    assert counts["corrupt"] == sum(r.status == "corrupt" for r in rows) > 0
+    assert counts["ok"] + counts["null"] + counts["corrupt"] == len(rows)
+    kept = proto_jobs.proto_bad_records(spark, d, "drop").collect()
+    assert len(kept) == counts["ok"] and all(r.status == "ok" for r in kept)
+    with pytest.raises(Exception):
+        proto_jobs.proto_bad_records(spark, d, "fail").collect()
+
+
+def test_store_sets_and_deletes(spark):
+    rows = spark.createDataFrame([("k", "1", 1, "+I"), ("k", "2", 2, "+U"), ("j", None, 3, "+I"), (None, "x", 4, "+I"),
+                                  ("k", "2", 5, "-D"), ("m", "7", 6, "+I")], "k string, v string, o int, kind string")
+    got = {r.key: r.value for r in kv.apply_sets(rows, "k", "v", ["o"], kind="kind").collect()}
+    assert got == {"j": "", "m": "7"}

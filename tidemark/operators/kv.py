@@ -58,11 +58,15 @@ def alive_at(writes: DataFrame, now: Column) -> DataFrame:
             .where(F.col("expires_at").isNull() | (F.col("expires_at") > now)))
 
 
-def apply_sets(rows: DataFrame, key: str, value: str, order: list[str]) -> DataFrame:
-    """Final store of SETs of ``value`` under ``key`` applied in ``order``; a NULL
-    key is rejected (writes nothing) and a NULL value is stored as ''."""
+def apply_sets(rows: DataFrame, key: str, value: str, order: list[str], kind: str | None = None) -> DataFrame:
+    """Final store after writing rows in ``order``: each row SETs ``value`` under ``key``
+    (as strings; a NULL value is stored as ''), except rows whose ``kind`` is ``-D``,
+    which DEL the key. A NULL key is rejected and writes nothing."""
+    is_del = F.col(kind).isin("-D") if kind else F.lit(False)
     w = rows.where(F.col(key).isNotNull()).select(
         F.col(key).cast("string").alias("key"),
-        F.coalesce(F.col(value).cast("string"), F.lit("")).alias("value"),
+        F.struct(is_del.alias("deleted"), F.coalesce(F.col(value).cast("string"), F.lit("")).alias("value"))
+        .alias("w"),
         F.struct(*order).alias("_order"))
-    return w.groupBy("key").agg(F.max_by("value", "_order").alias("value"))
+    last = w.groupBy("key").agg(F.max_by("w", "_order").alias("w"))
+    return last.where(~F.col("w.deleted")).select("key", "w.value")

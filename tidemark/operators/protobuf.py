@@ -14,7 +14,7 @@ from collections.abc import Iterator, Sequence
 import pyarrow as pa
 from google.protobuf.descriptor import Descriptor, FieldDescriptor
 from google.protobuf.message import DecodeError
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -78,14 +78,16 @@ def decode_bytes(cls, data: bytes | None) -> tuple[str, dict | None]:
 
 
 def decode(df: DataFrame, column: str, descriptor_set: bytes, keep: Sequence[str] = (),
-           fields: Sequence[str] | None = None, on_error: str = "null") -> DataFrame:
+           fields: Sequence[str] | None = None, on_error: str = "null",
+           observation: Observation | None = None) -> DataFrame:
     """Decode a binary Protobuf column into typed columns, one output row per input row.
 
     ``descriptor_set`` is a serialized descriptor set; its first message is the
     schema. ``fields`` picks output fields (all by default). Adds ``_status``.
     ``on_error``: ``null`` gives NULL columns for corrupt payloads, ``drop`` removes
     those rows, ``fail`` stops the job at the first one. A NULL payload gives NULLs
-    and never fails.
+    and never fails. An ``observation`` receives the counts ``ok``, ``null`` and
+    ``corrupt`` once an action has run.
     """
     if on_error not in ("null", "drop", "fail"):
         raise ValueError("on_error is 'null', 'drop' or 'fail'")
@@ -115,6 +117,9 @@ def decode(df: DataFrame, column: str, descriptor_set: bytes, keep: Sequence[str
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
     out = df.select(*keep, column).mapInArrow(run, out_schema)
+    if observation is not None:
+        out = out.observe(observation, *[F.count_if(F.col("_status") == s).alias(s)
+                                         for s in (STATUS_OK, STATUS_NULL, STATUS_CORRUPT)])
     if on_error == "drop":
         out = out.where(F.col("_status") != STATUS_CORRUPT)
     return out

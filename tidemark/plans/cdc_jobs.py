@@ -17,6 +17,7 @@ from tidemark.functions.columns import utc_hour, wall_time
 from tidemark.functions.json_ops import tag_image
 from tidemark.operators import cdc
 from tidemark.sources import messages as msg
+from tidemark.session import new_work_dir
 from tidemark.tables import read_table
 
 PRODUCT_COLUMNS = ["id", "sku", "name", "description", "weight", "price_cents", "updated_ms"]
@@ -73,9 +74,15 @@ def current_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def changelog_from_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed changelog rows of the product topic, one per row image."""
-    return product_changelog(spark, data_dir).select(
-        "kind", *PRODUCT_COLUMNS, "src_file", "src_pos")
+    """Typed changelog rows of the product topic, one per row image, written to a
+    changelog table; unusable messages of the topic go to a quarantine table beside
+    it instead of failing the job."""
+    work = new_work_dir(spark, "product-changelog")
+    _, bad = msg.split_quarantine(_log(spark, data_dir).where(F.col("topic") == PRODUCT_TOPIC))
+    bad.write.parquet(f"{work}/quarantine")
+    product_changelog(spark, data_dir).select("kind", *PRODUCT_COLUMNS, "src_file", "src_pos") \
+        .write.parquet(f"{work}/changelog")
+    return spark.read.parquet(f"{work}/changelog")
 
 
 def cdc_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,9 +200,12 @@ def cdc_dedup_replays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cdc_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages that are neither row changes, DDL events nor tombstones, with a reason."""
+    """Messages that are neither row changes, DDL events nor tombstones, with a reason,
+    written to their own table; good messages continue untouched."""
     _, bad = msg.split_quarantine(_log(spark, data_dir))
-    return bad.select("topic", "kafka_partition", "kafka_offset", "ingest_ts", "value", "reason")
+    path = new_work_dir(spark, "quarantine")
+    bad.select("topic", "kafka_partition", "kafka_offset", "ingest_ts", "value", "reason").write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def topic_offset_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,8 +59,20 @@ def lookup_inner(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impressions_enrich_kv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Impressions with age and sex from JSON profiles held in the store by user code."""
-    out = lookup(_impressions(spark, data_dir), _json_store(spark, data_dir), F.col("user_id"), "key")
+    """Impressions with age and sex from JSON profiles held in a key-value store by user
+    code, each value read by its key (a GET per distinct key), never by scanning the store."""
+    return _enrich_by_fetch(spark, data_dir, batch_size=1)
+
+
+def _enrich_by_fetch(spark: SparkSession, data_dir: str, batch_size: int) -> DataFrame:
+    store_path = write_key_store(kv_final(spark, data_dir, 0).select("key", "value"),
+                                 new_work_dir(spark, "kv-store"))
+    impressions = _impressions(spark, data_dir)
+    ship_package(spark)
+    fetched = batched_fetch(impressions, "user_id", parquet_key_fetcher(store_path), batch_size=batch_size,
+                            max_retries=3)
+    found = fetched.select(F.col("user_id").alias("key"), json_profile("value", PROFILE_FIELDS).alias("profile"))
+    out = lookup(impressions, found, F.col("user_id"), "key")
     return out.select("log_id", "user_id", "event_ts", F.col("profile.age").alias("age"),
                       F.col("profile.sex").alias("sex"))
 
@@ -102,17 +114,9 @@ def lookup_kv_field(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impressions_enrich_kv_batched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As ``impressions_enrich_kv``, with values fetched from a keyed file store,
-    up to 30 keys per request with bounded retries, instead of a join with the store."""
-    store_path = write_key_store(kv_final(spark, data_dir, 0).select("key", "value"),
-                                 new_work_dir(spark, "kv-store"))
-    impressions = _impressions(spark, data_dir)
-    ship_package(spark)
-    fetched = batched_fetch(impressions, "user_id", parquet_key_fetcher(store_path), batch_size=30, max_retries=3)
-    found = fetched.select(F.col("user_id").alias("key"), json_profile("value", PROFILE_FIELDS).alias("profile"))
-    out = lookup(impressions, found, F.col("user_id"), "key")
-    return out.select("log_id", "user_id", "event_ts", F.col("profile.age").alias("age"),
-                      F.col("profile.sex").alias("sex"))
+    """As ``impressions_enrich_kv``, fetching up to 30 keys per request from the store,
+    a failed request retried up to 3 times (waiting 0, 1, 2 seconds) before the job fails."""
+    return _enrich_by_fetch(spark, data_dir, batch_size=30)
 
 
 def write_key_store(entries: DataFrame, path: str) -> str:

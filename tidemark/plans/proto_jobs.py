@@ -3,7 +3,7 @@ and ``proto_blobs`` (captured byte streams of length-prefixed messages)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import protobuf_schema as ps
@@ -46,9 +46,15 @@ def proto_decode_dynamic(spark: SparkSession, data_dir: str, descriptor_set: byt
     return out.select("msg_id", *wanted)
 
 
-def proto_bad_records(spark: SparkSession, data_dir: str, policy: str = "null") -> DataFrame:
-    """Status of every payload (ok, null or corrupt) under the error policy."""
-    out = pb.decode(_messages(spark, data_dir), "payload", READING, keep=["msg_id"], fields=[], on_error=policy)
+def proto_bad_records(spark: SparkSession, data_dir: str, policy: str = "null",
+                      observation: Observation | None = None) -> DataFrame:
+    """Status of every payload (ok, null or corrupt) under the error policy: ``null``
+    reports every row, ``drop`` keeps the ok rows, ``fail`` stops at the first corrupt
+    one. Counts per status reach ``observation`` when one is given."""
+    out = pb.decode(_messages(spark, data_dir), "payload", READING, keep=["msg_id"], fields=[], on_error=policy,
+                    observation=observation)
+    if policy == "drop":
+        out = out.where(F.col("_status") == pb.STATUS_OK)
     return out.select("msg_id", F.col("_status").alias("status"))
 
 
@@ -88,8 +94,14 @@ def proto_frames_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ship_package(spark)
     frames = pb.split_frames(read_table(spark, data_dir, "proto_blobs"), "data", keep=["blob_id"])
+    short = Observation("short_frames")
+    frames = frames.observe(short, F.count_if(~F.col("complete")).alias("short"))
+    decoded_counts = Observation("decoded_frames")
     decoded = pb.decode(frames.where("complete"), "frame", BASIC_READING, keep=["blob_id", "frame_no"],
-                        fields=["name", "names", "si_map"])
+                        fields=["name", "names", "si_map"], observation=decoded_counts)
     path = new_work_dir(spark, "frames")
     decoded.where(F.col("_status") == pb.STATUS_OK).drop("_status").write.parquet(path)
+    rejected = {"short": short.get["short"], "corrupt": decoded_counts.get[pb.STATUS_CORRUPT]}
+    spark.createDataFrame([(rejected["short"], rejected["corrupt"])], "short bigint, corrupt bigint") \
+        .write.parquet(f"{path}_rejected")
     return spark.read.parquet(path)
