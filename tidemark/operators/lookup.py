@@ -72,7 +72,10 @@ def batched_fetch(keys: DataFrame, key_col: str, fetch: Callable[[list[str]], di
                 yield pd.DataFrame({key_col: chunk, "value": [found.get(k) for k in chunk]})
 
     distinct = keys.select(F.col(key_col).cast("string").alias(key_col)).where(F.col(key_col).isNotNull()).distinct()
-    return distinct.mapInPandas(run, out_schema)
+    # Fetches wait on the store, not on the CPU: spread the keys over every task slot
+    # rather than letting adaptive execution pack a small key set into one task.
+    slots = keys.sparkSession.sparkContext.defaultParallelism
+    return distinct.repartition(slots).mapInPandas(run, out_schema)
 
 
 def _with_retries(call: Callable[[], dict], max_retries: int, sleep: Callable[[float], None]) -> dict:
