@@ -215,8 +215,12 @@ def _store_at(writes, key, t):
         v = None
     if not isinstance(v, dict):
         return None, None
-    s = lambda x: None if x is None else (x if isinstance(x, str) else json.dumps(x))
-    return s(v.get("age")), s(v.get("sex"))
+    return _as_text(v.get("age")), _as_text(v.get("sex"))
+
+
+def _as_text(x):
+    """A JSON value as a string column holds it: strings unquoted, others as JSON text."""
+    return None if x is None else (x if isinstance(x, str) else json.dumps(x))
 
 
 def test_refresh_lookup_sees_a_store_state_within_the_ttl(spark, data_root):

@@ -74,12 +74,13 @@ def upsert(spark: SparkSession, changes: DataFrame, path: str, keys: Sequence[st
         touched = batch.select(*parts).distinct()
         existing = stored.join(touched, parts, "left_semi") if parts else stored
         merged = latest_by_key(existing.unionByName(batch.select(*stored.columns)), record, order)
+        # The merge reads the partitions it replaces: stage it first, then swap it in.
+        staging = f"{path}/_staging/{batch_id}"
+        merged.write.mode("overwrite").parquet(staging)
+        merged = spark.read.parquet(staging)
     else:
         merged = batch
-    staging = f"{path}/_staging/{batch_id}"
-    merged.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
-    writer = staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     if parts:
         writer = writer.partitionBy(*parts)
     writer.parquet(data)

@@ -29,10 +29,14 @@ def lookup(facts: DataFrame, dim: DataFrame, fact_key: Column, dim_key: str, how
     return f.join(dim.withColumnRenamed(dim_key, "_lookup_key"), "_lookup_key", how).drop("_lookup_key")
 
 
+_SIMPLE_TYPES = {"string": T.StringType(), "int": T.IntegerType(), "bigint": T.LongType(),
+                 "double": T.DoubleType(), "boolean": T.BooleanType()}
+
+
 def json_profile(value: Column | str, fields: Sequence[tuple[str, str]]) -> Column:
     """Decode a JSON object value into a struct of the given (name, type) fields;
     empty, truncated or non-object values give NULL (a miss)."""
-    schema = T.StructType([T.StructField(n, T._parse_datatype_string(t)) for n, t in fields])
+    schema = T.StructType([T.StructField(n, _SIMPLE_TYPES[t]) for n, t in fields])
     return parse_object(value, schema)
 
 

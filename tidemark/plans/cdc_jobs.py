@@ -238,18 +238,34 @@ def change_latency_by_table_hour(spark: SparkSession, data_dir: str) -> DataFram
 def current_purchase_value_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current purchase count and exact value in cents per member age band.
 
-    Purchases and members are each materialized from the change log, then each
-    current purchase looks up its member (left join, so purchases of unknown
-    members fall into the NULL band) and the result is grouped by band.
+    Purchases and members are materialized from one read and one parse of the change
+    log (the shared steps run once; Spark reuses their exchange), then each current
+    purchase looks up its member (left join, so purchases of unknown members fall into
+    the NULL band) and the result is grouped by band.
     """
-    purchases = current_purchases(spark, data_dir).select(
+    both = current_tables(spark, data_dir, [PURCHASE_TOPIC, MEMBER_TOPIC], PURCHASE_MEMBER_IMAGE)
+    purchases = both.where(F.col("topic") == PURCHASE_TOPIC).select(
         "member_id", decimal_cents("amount").alias("amount_cents"))
-    members = current_members(spark, data_dir).select(F.col("id").alias("member_id"), "age_band")
+    members = both.where(F.col("topic") == MEMBER_TOPIC).select(F.col("id").alias("member_id"), "age_band")
     joined = purchases.join(members, "member_id", "left")
     return joined.groupBy("age_band").agg(F.count("*").alias("purchases"),
                                          F.sum("amount_cents").cast("bigint").alias("amount_cents"))
 
 
+PURCHASE_MEMBER_IMAGE = T.StructType(
+    list(PURCHASE_IMAGE.fields) + [f for f in MEMBER_IMAGE.fields if f.name not in PURCHASE_IMAGE.fieldNames()])
+
+
+def current_tables(spark: SparkSession, data_dir: str, topics: list[str], image: T.StructType) -> DataFrame:
+    """Current rows of several captured tables at once, keyed by (topic, id)."""
+    log = _log(spark, data_dir).where(F.col("topic").isin(*topics))
+    msgs = cdc.first_landing(log.select(*cdc.MESSAGE_ID, "value", "ingest_ts"))
+    changes = cdc.row_changes(msgs, image).select("topic", "op", "before", "after", "src_file", "src_pos")
+    rows = cdc.expand_changelog(changes).select(
+        "topic", "kind", "kind_rank", F.col("image.id").alias("id"), "image", "src_file", "src_pos")
+    return cdc.materialize(rows, ["topic", "id"]).select("topic", "image.*")
+
+
 def decimal_cents(col: str) -> "F.Column":
     """A decimal amount sent as text, in whole cents, exactly (no floating point)."""
     return (F.col(col).try_cast("decimal(24,6)") * 100).cast("bigint")
