@@ -11,7 +11,7 @@ def _plan(df) -> str:
 
 
 def test_topic_filter_reaches_the_scan(spark, data_root):
-    plan = _plan(cdc_jobs.changelog_from_file(spark, os.path.join(data_root, "sf0.001")))
+    plan = _plan(cdc_jobs.product_changelog(spark, os.path.join(data_root, "sf0.001")))
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,lakesrc.shop.product)]" in plan
 
 
