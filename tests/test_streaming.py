@@ -128,3 +128,17 @@ def test_generated_probe_stream_is_rate_limited_and_matches_batch(spark, data_ro
     want = gen_jobs.generated_probe_kv_lookup(spark, d, n=30)
     cols = ["log_id", "user_id", "age", "sex"]
     assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
+
+
+def test_generated_stream_resumes_without_repeating_ids(spark, data_root):
+    from tidemark.plans.gen_jobs import GEN_TABLE_SEED, gen_table_fields
+    from tidemark.streaming import jobs
+    d = _small(data_root)
+    work = new_work_dir(spark, "test-gen-resume")
+    fields = gen_table_fields(spark, d)
+    first = jobs.generated_stream(spark, fields, GEN_TABLE_SEED, rows_per_second=20, n=100)
+    jobs.run_generated_stream(spark, first, f"{work}/t", f"{work}/cp", 40)
+    again = jobs.generated_stream(spark, fields, GEN_TABLE_SEED, rows_per_second=20, n=100)
+    out = jobs.run_generated_stream(spark, again, f"{work}/t", f"{work}/cp", 60)
+    ids = [r.row_id for r in out.collect()]
+    assert len(ids) == len(set(ids)) == 100 and set(ids) == set(range(100))
