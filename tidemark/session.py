@@ -79,21 +79,26 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers, once per session.
 
     Python steps (pandas and Arrow batch functions) run in worker processes that
-    import this package; the package is zipped into the work folder and added
-    with ``addPyFile``, the programmatic form of ``--py-files``.
+    import this package. The package is zipped, copied into the shared work folder
+    and added from there with ``addPyFile``, the programmatic form of ``--py-files``.
     """
     if spark.conf.get("spark.tidemark.shipped", "false") == "true":
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    # The archive is a driver-side artifact; addPyFile distributes it to the workers.
-    target = os.path.join(tempfile.mkdtemp(prefix="tidemark-pyfiles-"), "tidemark.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+    build = tempfile.mkdtemp(prefix="tidemark-build-")
+    local_zip = os.path.join(build, "tidemark.zip")
+    with zipfile.ZipFile(local_zip, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, _, files in os.walk(pkg_dir):
             for f in files:
                 if f.endswith(".py") or f.endswith(".sql"):
                     full = os.path.join(base, f)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    spark.sparkContext.addPyFile(target)
+    shared = f"{new_work_dir(spark, 'pyfiles')}/tidemark.zip"
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(shared)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.copyFromLocalFile(jvm.org.apache.hadoop.fs.Path(local_zip), target)
+    spark.sparkContext.addPyFile(shared)
     spark.conf.set("spark.tidemark.shipped", "true")
 
 
