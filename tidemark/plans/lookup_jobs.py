@@ -9,8 +9,10 @@ members, ``access_log``/``sites``, ``students``/``exam_scores`` and
 
 from __future__ import annotations
 
+import hashlib
+
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,7 +21,8 @@ from tidemark.functions.json_ops import encode_without_empty, json_object_to_tex
 from tidemark.operators import cdc, kv
 from tidemark.operators.constraints import key_violations
 from tidemark.operators.lookup import batched_fetch, json_profile, lookup, pairs_value
-from tidemark.plans.cdc_jobs import current_members
+from tidemark.operators.udf import PAIR_ITEMS_TYPE, PairItems, as_view, register_sql_function, register_table_function
+from tidemark.plans.cdc_jobs import current_members, current_purchases
 from tidemark.session import fs_path, new_work_dir, ship_package
 from tidemark.sources.relational import read_in_key_ranges
 from tidemark.tables import read_table
@@ -129,8 +132,6 @@ def write_key_store(entries: DataFrame, path: str) -> str:
 
 def parquet_key_fetcher(path: str):
     """A fetch function that reads only the buckets, and rows, of the requested keys."""
-    import hashlib
-
     def fetch(keys: list[str]) -> dict[str, str | None]:
         by_bucket: dict[str, list[str]] = {}
         for k in keys:
@@ -170,7 +171,6 @@ def lookup_refresh(spark: SparkSession, data_dir: str, ttl_seconds: int = 3600)
     events = (per_period.select("key", "_reload", F.lit(0).alias("_side"), "w")
               .unionByName(needed.select("key", "_reload", F.lit(1).alias("_side"),
                                          F.lit(None).cast(per_period.schema["w"].dataType).alias("w"))))
-    from pyspark.sql import Window
     asof = F.last("w", ignorenulls=True).over(
         Window.partitionBy("key").orderBy("_reload", "_side").rowsBetween(Window.unboundedPreceding, 0))
     state = (events.withColumn("_state", asof).where(F.col("_side") == 1)
@@ -343,7 +343,6 @@ def sink_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def kv_pairs_exploded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ``name=value`` item of the store's current pair values (db 1) as a row,
     through a lateral table function joined in SQL."""
-    from tidemark.operators.udf import PAIR_ITEMS_TYPE, PairItems, register_table_function
     ship_package(spark)
     register_table_function(spark, "pair_items", PairItems, PAIR_ITEMS_TYPE)
     kv_final(spark, data_dir, 1).select("key", "value").createOrReplaceTempView("kv_pairs_current")
@@ -354,8 +353,6 @@ def kv_pairs_exploded(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchase_value_by_status_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current purchases per status and their value in cents, in SQL over a named view
     with a registered SQL function for the decimal-to-cents conversion."""
-    from tidemark.operators.udf import as_view, register_sql_function
-    from tidemark.plans.cdc_jobs import current_purchases
     register_sql_function(spark, "to_cents", "amount STRING", "BIGINT",
                           "CAST(TRY_CAST(amount AS DECIMAL(24, 6)) * 100 AS BIGINT)")
     cur = current_purchases(spark, data_dir).select("id", "status", "amount")

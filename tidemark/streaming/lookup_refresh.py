@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.lookup import lookup
+from tidemark.streaming.jobs import run_query
 
 
 class DimensionCache:
@@ -47,8 +48,6 @@ def enrich_stream(spark: SparkSession, facts: DataFrame, cache: DimensionCache,
     result to ``sink(df, batch_id)``. ``hit_column`` is a dimension column that is
     non-NULL on a hit; per-batch ``(batch_id, lookups, hits)`` are appended to
     ``metrics`` when a list is given."""
-    from tidemark.streaming.jobs import _run
-
     def write(batch: DataFrame, batch_id: int) -> None:
         enriched = lookup(batch, cache.get(), fact_key, dim_key)
         obs = Observation(f"lookup_{batch_id}")
@@ -62,4 +61,4 @@ def enrich_stream(spark: SparkSession, facts: DataFrame, cache: DimensionCache,
     writer = facts.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     if interval:
         writer = writer.trigger(processingTime=interval)
-    _run(writer.start(), stop_after_batches)
+    run_query(writer.start(), stop_after_batches)
