@@ -34,3 +34,20 @@ def test_materialization_is_a_partial_aggregate_not_a_window(spark, data_root):
 def test_envelope_is_parsed_once_per_row(spark, data_root):
     plan = _plan(cdc_jobs.cdc_parse(spark, os.path.join(data_root, "sf0.001")))
     assert plan.count("from_json(") == 1
+
+
+def test_no_single_partition_step_and_no_python_outside_payload_jobs(spark, data_root):
+    from tidemark.plans import lake_jobs, lookup_jobs
+    d = os.path.join(data_root, "sf0.001")
+    jobs = [cdc_jobs.cdc_parse, cdc_jobs.cdc_to_changelog, cdc_jobs.changelog_materialize,
+            cdc_jobs.current_purchase_value_by_age_band, cdc_jobs.change_latency_by_table_hour,
+            lookup_jobs.lookup_refresh, lookup_jobs.kv_current_store, lookup_jobs.kv_expire,
+            lookup_jobs.impressions_enrich_current_members, lookup_jobs.json_patch, lookup_jobs.key_constraint_check,
+            lake_jobs.lake_changes_since, gen_jobs.generated_characters_scan]
+    for job in jobs:
+        plan = _plan(job(spark, d))
+        assert "SinglePartition" not in plan, job.__name__
+        assert "Python" not in plan and "MapInArrow" not in plan, job.__name__
+        # Every window is partitioned by a key: a message id, a store entry's key or a lookup key.
+        for seg in plan.split("windowspecdefinition(")[1:]:
+            assert seg.split("#")[0] in ("topic", "db", "key"), (job.__name__, seg[:40])
