@@ -231,3 +231,16 @@ def test_store_sets_and_deletes(spark):
                                   ("k", "2", 5, "-D"), ("m", "7", 6, "+I")], "k string, v string, o int, kind string")
     got = {r.key: r.value for r in kv.apply_sets(rows, "k", "v", ["o"], kind="kind").collect()}
     assert got == {"j": "", "m": "7"}
+
+
+def test_salted_lookup_equals_plain_lookup(spark):
+    from tidemark.operators.lookup import lookup
+    # One hot key with most of the facts, a miss, a NULL key and a key listed twice in the dimension.
+    facts = spark.createDataFrame([(i, "hot") for i in range(200)] + [(1000, "a"), (1001, None), (1002, "b")],
+                                  "id long, k string")
+    dim = spark.createDataFrame([("hot", 1), ("a", 2), ("a", 3)], "k string, v int")
+    for how in ("left", "inner"):
+        plain = sorted(lookup(facts, dim, F.col("k"), "k", how).collect())
+        salted = lookup(facts, dim, F.col("k"), "k", how, salt_buckets=8)
+        assert sorted(salted.collect()) == plain
+        assert salted.columns == ["id", "k", "v"]

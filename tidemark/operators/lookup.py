@@ -19,14 +19,29 @@ from pyspark.sql import types as T
 from tidemark.functions.json_ops import parse_object
 
 
-def lookup(facts: DataFrame, dim: DataFrame, fact_key: Column, dim_key: str, how: str = "left") -> DataFrame:
+def lookup(facts: DataFrame, dim: DataFrame, fact_key: Column, dim_key: str, how: str = "left",
+           salt_buckets: int = 0) -> DataFrame:
     """Join each fact to the dimension rows whose ``dim_key`` equals ``fact_key``
     exactly. A NULL key never matches. ``left`` keeps misses with NULL columns;
-    ``inner`` drops them. Dimension rows sharing a key each give a row."""
+    ``inner`` drops them. Dimension rows sharing a key each give a row.
+
+    ``salt_buckets`` > 1 spreads a hot fact key over that many join partitions: each
+    fact gets a salt from a hash of its own columns and the dimension is replicated
+    once per salt. Use it when the dimension is too large to broadcast and one key
+    carries a large share of the facts; otherwise adaptive execution's broadcast or
+    skew-join splitting already handles it.
+    """
     if how not in ("left", "inner"):
         raise ValueError("lookup joins are 'left' or 'inner'")
     f = facts.withColumn("_lookup_key", fact_key)
-    return f.join(dim.withColumnRenamed(dim_key, "_lookup_key"), "_lookup_key", how).drop("_lookup_key")
+    d = dim.withColumnRenamed(dim_key, "_lookup_key")
+    on = ["_lookup_key"]
+    if salt_buckets > 1:
+        f = f.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(salt_buckets)))
+        d = d.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salt_buckets - 1).cast("long"))))
+        on.append("_salt")
+    out = f.join(d, on, how).drop("_lookup_key")
+    return out.drop("_salt") if salt_buckets > 1 else out
 
 
 _SIMPLE_TYPES = {"string": T.StringType(), "int": T.IntegerType(), "bigint": T.LongType(),
