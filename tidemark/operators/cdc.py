@@ -181,3 +181,12 @@ def flatten_operation() -> Column:
     op = F.col("op")
     return (F.when(op == "r", "read").when(op == "c", "create")
             .when(op == "u", "update").when(op == "d", "delete"))
+
+
+def landing_rows(messages: DataFrame) -> DataFrame:
+    """(dbName, tbName, data) of every non-delete row change: names from the topic and the
+    after image as canonical JSON (keys sorted, numbers by value), so equal payloads
+    compare equal."""
+    parsed = row_changes(messages).where(F.col("op") != "d").where(F.col("after").isNotNull())
+    db, tb = topic_parts()
+    return parsed.select(db.alias("dbName"), tb.alias("tbName"), F.to_json(F.parse_json("after")).alias("data"))
