@@ -244,3 +244,15 @@ def test_salted_lookup_equals_plain_lookup(spark):
         salted = lookup(facts, dim, F.col("k"), "k", how, salt_buckets=8)
         assert sorted(salted.collect()) == plain
         assert salted.columns == ["id", "k", "v"]
+
+
+def test_store_compaction_keeps_later_reads_unchanged(spark, data_root):
+    writes = spark.read.parquet(f"{data_root}/sf0.001/kv_writes.parquet")
+    cut = F.lit("2026-03-04T00:00:00Z").cast("timestamp")
+    later = F.lit("2026-03-08T00:00:00Z").cast("timestamp")
+    base = kv.compact(writes, cut)
+    rest = writes.where(F.col("written_at") > cut)
+    from_base = kv.alive_at(base.unionByName(rest.select(*base.columns)), later)
+    from_log = kv.alive_at(writes, later)
+    assert sorted(from_base.collect()) == sorted(from_log.collect())
+    assert base.count() < writes.count()

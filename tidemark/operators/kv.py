@@ -58,6 +58,14 @@ def alive_at(writes: DataFrame, now: Column) -> DataFrame:
             .where(F.col("expires_at").isNull() | (F.col("expires_at") > now)))
 
 
+def compact(writes: DataFrame, now: Column) -> DataFrame:
+    """A new base for the store: its contents at ``now`` with expired entries dropped,
+    one row per live entry carrying the write that set it. Writes after ``now``
+    applied to this base give the same store as the whole log."""
+    return alive_at(writes, now).select(
+        *ENTRY, "value", "seq", "written_at", "ttl_seconds", F.lit("set").alias("op"))
+
+
 def apply_sets(rows: DataFrame, key: str, value: str, order: list[str], kind: str | None = None) -> DataFrame:
     """Final store after writing rows in ``order``: each row SETs ``value`` under ``key``
     (as strings; a NULL value is stored as ''), except rows whose ``kind`` is ``-D``,

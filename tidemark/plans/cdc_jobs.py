@@ -17,7 +17,7 @@ from tidemark.functions.columns import utc_hour, wall_time
 from tidemark.functions.json_ops import tag_image
 from tidemark.operators import cdc
 from tidemark.sources import messages as msg
-from tidemark.session import new_work_dir
+from tidemark.session import new_work_dir, written
 from tidemark.tables import read_table
 
 PRODUCT_COLUMNS = ["id", "sku", "name", "description", "weight", "price_cents", "updated_ms"]
@@ -154,7 +154,7 @@ def cdc_tagged_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
         "topic", "kafka_partition", "kafka_offset", "op", rid.alias("id"), "src_file", "src_pos",
         tag_image("before", F.col("db"), F.col("tbl")).alias("before_json"),
         tag_image("after", F.col("db"), F.col("tbl")).alias("after_json"))
-    return out
+    return written(spark, out, "tagged-envelopes")
 
 
 def cdc_startup_modes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from tidemark.operators.constraints import key_violations
 from tidemark.operators.lookup import batched_fetch, json_profile, lookup, pairs_value
 from tidemark.operators.udf import PAIR_ITEMS_TYPE, PairItems, as_view, register_sql_function, register_table_function
 from tidemark.plans.cdc_jobs import current_members, current_purchases
-from tidemark.session import fs_path, new_work_dir, ship_package
+from tidemark.session import fs_path, new_work_dir, ship_package, written
 from tidemark.sources.relational import read_in_key_ranges
 from tidemark.tables import read_table
 
@@ -51,7 +51,7 @@ def impressions_enrich_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     members = read_table(spark, data_dir, "member_dim").select(
         "user_code", F.col("age_band").alias("age"), "sex")
     out = lookup(_impressions(spark, data_dir), members, F.col("user_id"), "user_code", "left")
-    return out.select("log_id", "event_ts", "user_id", "age", "sex")
+    return written(spark, out.select("log_id", "event_ts", "user_id", "age", "sex"), "enriched-jdbc")
 
 
 def lookup_inner(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +63,9 @@ def lookup_inner(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impressions_enrich_kv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impressions with age and sex from JSON profiles held in a key-value store by user
-    code, each value read by its key (a GET per distinct key), never by scanning the store."""
-    return _enrich_by_fetch(spark, data_dir, batch_size=1)
+    code, each value read by its key (a GET per distinct key), never by scanning the store;
+    the enriched rows are written to a table."""
+    return written(spark, _enrich_by_fetch(spark, data_dir, batch_size=1), "enriched-kv")
 
 
 def _enrich_by_fetch(spark: SparkSession, data_dir: str, batch_size: int) -> DataFrame:

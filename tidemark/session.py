@@ -7,7 +7,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this package assumes: UTC session time, adaptive query
 # execution with skew-join splitting, and Arrow for the Python steps.
@@ -102,6 +102,14 @@ def ship_package(spark: SparkSession) -> None:
     spark.conf.set("spark.tidemark.shipped", "true")
 
 
+def written(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    """Write a job's rows as a Parquet table under the work folder and read them back:
+    the sink of jobs whose output is a table, in parallel, not through the driver."""
+    path = new_work_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def fs_path(uri: str) -> str:
     """A path Python file libraries accept: ``file:`` URIs become plain local paths."""
     if uri.startswith("file://"):
