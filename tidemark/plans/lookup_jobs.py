@@ -179,7 +179,15 @@ def lookup_refresh(spark: SparkSession, data_dir: str, ttl_seconds: int = 3600)
                      F.when(F.col("_state.op") == "set",
                             json_profile(F.col("_state.value"), PROFILE_FIELDS)).alias("profile")))
     out = imps.join(state, (imps.user_id == state.key) & (imps._reload == state._reload), "left")
-    return out.select("log_id", "user_id", F.col("profile.age").alias("age"), F.col("profile.sex").alias("sex"))
+    rows = written(spark, out.select(imps._reload.alias("_reload"), "log_id", "user_id",
+                                     F.col("profile.age").alias("age"), F.col("profile.sex").alias("sex"),
+                                     F.col("profile").isNotNull().alias("_hit")), "refresh-lookup")
+    # Lookups and hits per reload period: what each cache generation served.
+    (rows.groupBy(F.timestamp_seconds(F.col("_reload") * ttl_seconds).alias("reloaded_at"))
+     .agg(F.count("*").alias("lookups"), F.count_if("_hit").alias("hits"),
+          F.count_if(~F.col("_hit")).alias("misses"))
+     .write.parquet(new_work_dir(spark, "refresh-lookup-report")))
+    return rows.select("log_id", "user_id", "age", "sex")
 
 
 def lookup_miss_report(spark: SparkSession, data_dir: str) -> DataFrame:
