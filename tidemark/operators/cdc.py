@@ -29,17 +29,40 @@ def kind_rank(kind: Column) -> Column:
             .when(kind == INSERT, 2).when(kind == UPDATE_AFTER, 3))
 
 
+ROW_FILE, ROW_INDEX = "_row_file", "_row_index"
+
+
+def with_row_identity(scan: DataFrame) -> DataFrame:
+    """Add the physical identity of each row of a Parquet scan (file and row index),
+    which tells identical copies apart deterministically, across retries too."""
+    return scan.select("*", F.col("_metadata.file_path").alias(ROW_FILE),
+                       F.col("_metadata.row_index").alias(ROW_INDEX))
+
+
 def first_landing(messages: DataFrame) -> DataFrame:
     """One row per message id: its first landing (earliest ``ingest_ts``), with that
     copy's columns.
 
-    A window over the message id keeps the first copy. Its groups are the copies
-    of one message, a handful of rows, so no task ever holds a large group; and
-    since copies are rare, a map-side partial aggregate would save little while
-    costing a sort of every input split before the shuffle.
+    With row identity columns (``with_row_identity``) the raw messages are never
+    shuffled as a whole: a narrow aggregate over the id columns finds the ids landed
+    more than once and the physical row of their first landing; the log is joined to
+    that set (adaptive execution broadcasts it when its measured size allows) and
+    keeps rows of other ids plus exactly that first row. Without them, a window over
+    the message id keeps the first copy; its groups are the few copies of one message.
     """
-    first = F.row_number().over(Window.partitionBy(*MESSAGE_ID).orderBy("ingest_ts"))
-    return messages.withColumn("_copy", first).where(F.col("_copy") == 1).drop("_copy")
+    if ROW_FILE not in messages.columns or ROW_INDEX not in messages.columns:
+        first = F.row_number().over(Window.partitionBy(*MESSAGE_ID).orderBy("ingest_ts"))
+        return messages.withColumn("_copy", first).where(F.col("_copy") == 1).drop("_copy")
+    cols = [c for c in messages.columns if c not in (ROW_FILE, ROW_INDEX)]
+    landing = F.struct("ingest_ts", ROW_FILE, ROW_INDEX)
+    repeated = (messages.select(*MESSAGE_ID, landing.alias("_at"))
+                .groupBy(*MESSAGE_ID)
+                .agg(F.count(F.lit(1)).alias("_copies"), F.min("_at").alias("_first"))
+                .where(F.col("_copies") > 1).drop("_copies"))
+    tagged = messages.join(repeated, list(MESSAGE_ID), "left")
+    is_first = ((F.col("ingest_ts") == F.col("_first.ingest_ts")) & (F.col(ROW_FILE) == F.col(f"_first.{ROW_FILE}"))
+                & (F.col(ROW_INDEX) == F.col(f"_first.{ROW_INDEX}")))
+    return tagged.where(F.col("_first").isNull() | is_first).select(*cols)
 
 
 def one_per_message(df: DataFrame) -> DataFrame:

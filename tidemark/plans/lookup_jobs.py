@@ -25,7 +25,7 @@ from tidemark.operators.udf import PAIR_ITEMS_TYPE, PairItems, as_view, register
 from tidemark.plans.cdc_jobs import current_members, current_purchases
 from tidemark.session import fs_path, new_work_dir, ship_package, written
 from tidemark.sources.relational import read_in_key_ranges
-from tidemark.tables import read_table
+from tidemark.tables import read_table, spread
 
 PROFILE_FIELDS = [("age", "string"), ("sex", "string")]
 
@@ -275,7 +275,8 @@ def json_extract(spark: SparkSession, data_dir: str) -> DataFrame:
                           T.StructField("after", T.StructType([T.StructField("id", T.LongType()),
                                                                T.StructField("name", T.StringType())]))])
     schema = T.StructType(list(inner.fields) + [T.StructField("payload", inner)])
-    log = cdc.first_landing(read_table(spark, data_dir, "change_events").select(*cdc.MESSAGE_ID, "value", "ingest_ts"))
+    log = cdc.first_landing(spread(cdc.with_row_identity(read_table(spark, data_dir, "change_events"))
+                                   .select(*cdc.MESSAGE_ID, "value", "ingest_ts", cdc.ROW_FILE, cdc.ROW_INDEX)))
     e = parse_object("value", schema)
     env = F.when(e["payload"].isNotNull(), e["payload"]).otherwise(e.dropFields("payload"))
     out = log.select(*cdc.MESSAGE_ID, env.alias("e"))
