@@ -373,3 +373,30 @@ def test_proto_encode_round_trip(spark, data_root, folder):
         # Decoded values must match; an unset message field decodes like an empty one.
         for f in cls.DESCRIPTOR.fields:
             assert getattr(again, f.name) == getattr(original, f.name), f.name
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_changelog_job_sets_aside_unusable_product_messages(spark, data_root, folder):
+    from tidemark.functions.envelope import PRODUCT_IMAGE, PRODUCT_TOPIC
+    from tidemark.operators import cdc
+    d = os.path.join(data_root, folder)
+    want = Counter()
+    for k, r in _messages(d).items():
+        if k[0] != PRODUCT_TOPIC or r["value"] is None:
+            continue
+        try:
+            obj = json.loads(r["value"])
+        except ValueError:
+            obj = None
+        if not isinstance(obj, dict):
+            want[k + ("not_json",)] += 1
+            continue
+        e = obj["payload"] if isinstance(obj.get("payload"), dict) else obj
+        ok = isinstance(e.get("ddl"), str) or (e.get("op") in ("r", "c", "u", "d") and isinstance(e.get("source"), dict))
+        if not ok:
+            want[k + ("bad_envelope",)] += 1
+    msgs = cdc.first_landing(cdc.with_row_identity(spark.read.parquet(f"{d}/change_events.parquet"))
+                             .where(f"topic = '{PRODUCT_TOPIC}'"))
+    out = cdc.changelog_and_quarantine(cdc.parse_envelopes(msgs, PRODUCT_IMAGE)).where("sink = 'quarantine'")
+    got = Counter((r.topic, r.kafka_partition, r.kafka_offset, r.reason) for r in out.collect())
+    assert got == want

@@ -213,3 +213,37 @@ def landing_rows(messages: DataFrame) -> DataFrame:
     parsed = row_changes(messages).where(F.col("op") != "d").where(F.col("after").isNotNull())
     db, tb = topic_parts()
     return parsed.select(db.alias("dbName"), tb.alias("tbName"), F.to_json(F.parse_json("after")).alias("data"))
+
+
+def changelog_and_quarantine(parsed: DataFrame) -> DataFrame:
+    """Both outputs of a change-log read in one pass, for one partitioned write: rows
+    with ``sink='changelog'`` carry ``kind`` and ``image`` (as ``expand_changelog``
+    gives them) and log order; rows with ``sink='quarantine'`` carry the message id,
+    its raw ``value`` and a ``reason``. Tombstones and schema-change events produce
+    neither."""
+    op, before, after = F.col("op"), F.col("before"), F.col("after")
+    image_type = parsed.schema["after"].dataType
+    no_image = F.lit(None).cast(image_type)
+
+    def out(sink: str, kind, image, reason=None) -> Column:
+        return F.struct(F.lit(sink).alias("sink"), F.lit(kind).alias("kind"), image.alias("image"),
+                        F.lit(reason).cast("string").alias("reason"))
+
+    changes = (F.when(op.isin("r", "c"), F.array(out("changelog", INSERT, after)))
+               .when(op == "u", F.array(out("changelog", UPDATE_BEFORE, before), out("changelog", UPDATE_AFTER, after)))
+               .when(op == "d", F.array(out("changelog", DELETE, before))))
+    usable = F.col("value").isNull() | (F.col("is_object") & (F.col("ddl").isNotNull() | is_row_change()))
+    reason = F.when(~F.col("is_object"), "not_json").otherwise("bad_envelope")
+    bad = F.array(F.struct(F.lit("quarantine").alias("sink"), F.lit(None).cast("string").alias("kind"),
+                           no_image.alias("image"), reason.alias("reason")))
+    rows = F.when(is_row_change(), changes).when(~usable, bad)
+    exploded = parsed.select(*MESSAGE_ID, "value", F.col("source.file").alias("src_file"),
+                             F.col("source.pos").alias("src_pos"), F.explode(rows).alias("_o"))
+    kept = exploded.where((F.col("_o.sink") == "quarantine") | F.col("_o.image").isNotNull())
+    return kept.select(
+        F.col("_o.sink").alias("sink"), F.col("_o.kind").alias("kind"), F.col("_o.image").alias("image"),
+        F.when(F.col("_o.sink") == "changelog", F.col("src_file")).alias("src_file"),
+        F.when(F.col("_o.sink") == "changelog", F.col("src_pos")).alias("src_pos"),
+        F.when(F.col("_o.sink") == "quarantine", F.col("value")).alias("value"),
+        *[F.when(F.col("_o.sink") == "quarantine", F.col(c)).alias(c) for c in MESSAGE_ID],
+        F.col("_o.reason").alias("reason"))

@@ -77,13 +77,14 @@ def current_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 def changelog_from_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed changelog rows of the product topic, one per row image, written to a
     changelog table; unusable messages of the topic go to a quarantine table beside
-    it instead of failing the job."""
+    it instead of failing the job. One parse and one write job feed both tables."""
     work = new_work_dir(spark, "product-changelog")
-    _, bad = msg.split_quarantine(_log(spark, data_dir).where(F.col("topic") == PRODUCT_TOPIC))
-    bad.write.parquet(f"{work}/quarantine")
-    product_changelog(spark, data_dir).select("kind", *PRODUCT_COLUMNS, "src_file", "src_pos") \
-        .write.parquet(f"{work}/changelog")
-    return spark.read.parquet(f"{work}/changelog")
+    parsed = cdc.parse_envelopes(_messages(spark, data_dir, PRODUCT_TOPIC), PRODUCT_IMAGE)
+    cdc.changelog_and_quarantine(parsed).write.partitionBy("sink").parquet(work)
+    stored = spark.read.parquet(work)
+    # The quarantine rows stay in sink=quarantine; the job returns the changelog.
+    return stored.where(F.col("sink") == "changelog").select(
+        "kind", *[F.col(f"image.{c}").alias(c) for c in PRODUCT_COLUMNS], "src_file", "src_pos")
 
 
 def cdc_parse(spark: SparkSession, data_dir: str) -> DataFrame:
