@@ -256,3 +256,14 @@ def test_store_compaction_keeps_later_reads_unchanged(spark, data_root):
     from_log = kv.alive_at(writes, later)
     assert sorted(from_base.collect()) == sorted(from_log.collect())
     assert base.count() < writes.count()
+
+
+def test_shuffle_sizing_for_large_inputs(spark):
+    from tidemark.session import size_for_input
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        assert size_for_input(spark, 100 * (1 << 40)) == 409600
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == str(256 << 20)
+        assert size_for_input(spark, 1 << 20) == spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

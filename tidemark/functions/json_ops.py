@@ -31,11 +31,6 @@ def json_object_to_text_map(json: Column | str) -> Column:
     return F.when(F.json_object_keys(c).isNotNull(), F.from_json(c, "map<string,string>"))
 
 
-def is_json_object(json: Column | str) -> Column:
-    """True when the text is a valid JSON object."""
-    return F.coalesce(F.json_object_keys(_col(json)).isNotNull(), F.lit(False))
-
-
 def encode_without_empty(struct_col: Column, fields: list[str]) -> Column:
     """``to_json`` of a struct leaving out properties that are NULL or the empty string."""
     cleaned = F.struct(*[F.when(struct_col[f].cast("string") != "", struct_col[f]).alias(f) for f in fields])

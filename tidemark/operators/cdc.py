@@ -65,11 +65,6 @@ def first_landing(messages: DataFrame) -> DataFrame:
     return tagged.where(F.col("_first").isNull() | is_first).select(*cols)
 
 
-def one_per_message(df: DataFrame) -> DataFrame:
-    """Drop redelivered copies of a message (any copy is kept)."""
-    return df.dropDuplicates(list(MESSAGE_ID))
-
-
 def topic_parts(topic: Column | str = "topic") -> tuple[Column, Column]:
     """Database and table name: the 2nd and 3rd dot-separated parts of a topic, case kept."""
     t = F.col(topic) if isinstance(topic, str) else topic
