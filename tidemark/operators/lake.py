@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.cdc import DELETE, UPDATE_BEFORE, latest_by_key
+from tidemark.session import work_root
 
 DELETED = "_deleted"
 BUCKET = "_bucket"
@@ -124,8 +125,9 @@ def overwrite_partitions(batch: DataFrame, path: str, partition_by: Sequence[str
 
 def register(spark: SparkSession, path: str, database: str, table: str, schema_ddl: str,
              partition_by: Sequence[str]) -> str:
-    """Create a table by name over existing files and discover its partitions."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    """Create a table by name over existing files and discover its partitions. A new
+    database is placed in the shared work folder, not the driver's working directory."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{work_root(spark)}/{database}.db'")
     name = f"{database}.{table}"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema_ddl}) USING parquet "
               f"PARTITIONED BY ({', '.join(partition_by)}) LOCATION '{path}'")
