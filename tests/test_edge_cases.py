@@ -267,3 +267,11 @@ def test_shuffle_sizing_for_large_inputs(spark):
         assert size_for_input(spark, 1 << 20) == spark.sparkContext.defaultParallelism
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_compaction_does_not_change_merge_on_read(spark, data_root):
+    from tidemark.plans import lake_jobs
+    d = f"{data_root}/sf0.001"
+    compacted = lake_jobs.lake_compact(spark, d).where("NOT deleted").select("id", "name", "price_cents", "updated_ms")
+    merged = lake_jobs.lake_merge_on_read(spark, d).select("id", "name", "price_cents", "updated_ms")
+    assert sorted(compacted.collect()) == sorted(merged.collect())
