@@ -144,3 +144,10 @@ def append_commit(spark: SparkSession, changes: DataFrame, table: str, commit: i
         return False
     changes.write.mode("overwrite").parquet(target)
     return True
+
+
+def append_commits(changes: DataFrame, table: str, commit_col: str = "commit") -> None:
+    """Write several commits of change rows in one job, one folder per commit value;
+    rewriting a commit replaces that commit's folder only (dynamic overwrite)."""
+    (changes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(commit_col).parquet(f"{table}/changes"))
