@@ -1,56 +1,68 @@
 """Byte-pair encoding with the tokenizers library, at the speed of a word lookup.
 
-The library encodes each distinct word once per Python worker; texts are then joined
-from the stored ids. Texts are cut only before a single blank or line end between two
-visible characters, where no token of these vocabularies can cross.
+The library encodes each distinct word once per Python worker; texts are then joined from
+the stored ids. Texts are cut only where no token of a byte-level vocabulary can cross.
 """
 
 from __future__ import annotations
 
 import functools
+import json
 import re
 
 import numpy as np
 
-# Two white-space characters in a row: such runs can form one token, so they are never cut.
-RUN = re.compile(r"\s\s")
-CUT = re.compile(r"(?<=\S)(?=\s\S)")
+LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ɏ"  # all but one whose lower case has two characters
+# Words with the blank before them, and what stands between words.
+WORDS = re.compile(rf" ?[{LETTERS}]+|[^{LETTERS}]+?(?= ?[{LETTERS}]|\Z)")
+# In any text, a single blank or line end between two visible characters begins a new token.
+VISIBLE = re.compile(r"(?<=\S)(?=[ \n]\S)")
+WORD = re.compile(rf" ?[{LETTERS}]+")
+# Byte-level vocabularies write visible bytes as themselves and the others as characters from 256 on.
+SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_SIGNS = {b: 256 + k for k, b in enumerate(sorted({*range(256)} - {*SHOWN}))}
 
 
 class WordIds(dict):
-    """Ids of words, as little-endian unsigned 32-bit integers; forgets all when full."""
+    """Ids of pieces of text, as little-endian unsigned 32-bit integers; forgets all when full."""
 
-    def __init__(self, encode, prefix: str = "", max_words: int = 500_000):
+    def __init__(self, encode, max_pieces: int = 1_000_000, max_length: int = 64):
         super().__init__()
-        self.encode, self.prefix, self.max_words = encode, prefix, max_words
+        self.encode, self.max_pieces, self.max_length = encode, max_pieces, max_length
 
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.encode(self.prefix + word, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(word) <= 64:
-            if len(self) >= self.max_words:
+    def __missing__(self, piece: str) -> bytes:
+        ids = np.array(self.encode(piece), "<u4").tobytes()
+        if len(piece) <= self.max_length:
+            if len(self) >= self.max_pieces:
                 self.clear()
-            self[word] = ids
+            self[piece] = ids
         return ids
 
 
 class TextEncoder:
-    """Encodes whole texts exactly as ``Tokenizer.encode(text, add_special_tokens=False)`` does."""
+    """Encodes whole texts exactly as ``Tokenizer.encode(text, add_special_tokens=False)`` does,
+    for byte-level vocabularies that split words from all else."""
 
     def __init__(self, tokenizer_json: bytes):
         from tokenizers import Tokenizer
-        encode = Tokenizer.from_str(tokenizer_json.decode()).encode
-        self.plain, self.spaced = WordIds(encode), WordIds(encode, " ")
+        self.tokenizer = Tokenizer.from_str(tokenizer_json.decode())
+        self.model = self.tokenizer.model
+        config = json.loads(tokenizer_json)
+        self.lower = "Lowercase" in json.dumps(config["normalizer"])
+        # Runs of white space, apostrophes, special tokens and other scripts are not cut at words.
+        special = [re.escape(t["content"]) for t in config["added_tokens"]]
+        self.not_by_word = re.compile("|".join([rf"[^\x00-\x7f{LETTERS}]", r"\s\s", "'", *special]))
+        self.ids = WordIds(self._encode)
+
+    def _encode(self, piece: str) -> list[int]:
+        if WORD.fullmatch(piece):  # such a word is one unit of the model, which needs no further splitting
+            word = piece.strip(" ").lower() if self.lower else piece
+            return [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(BYTE_SIGNS))]
+        return self.tokenizer.encode(piece, add_special_tokens=False).ids
 
     def __call__(self, text: str) -> bytes:
-        if RUN.search(text):
-            return b"".join(map(self.plain.__getitem__, CUT.split(text)))
-        out, lead = [], ""
-        for line in text.split("\n"):
-            head, *rest = line.split(" ")
-            out.append(self.plain[lead + head])
-            out.extend(map(self.spaced.__getitem__, rest))
-            lead = "\n"
-        return b"".join(out)
+        pieces = VISIBLE.split(text) if self.not_by_word.search(text) else WORDS.findall(text)
+        return b"".join(map(self.ids.__getitem__, pieces))
 
 
 @functools.lru_cache(maxsize=2)
