@@ -24,6 +24,7 @@ from tidemark.session import ship_package
 FOLD = bytes(b if bytes([b]).isalnum() or b > 127 else 32 for b in bytes(range(256)).lower())
 WORD = re.compile(rb"[^ ]+")
 WINDOW = 20
+GRAM = 12
 BAND = 8
 FINDING = pa.schema([("doc_id", pa.int64()), ("license", pa.string()), ("notice", pa.int32()),
                      ("coverage", pa.float64()), ("start", pa.int64()), ("end", pa.int64())])
@@ -41,7 +42,7 @@ class NoticeIndex:
         for k, text in enumerate(folded):
             if len(text) < WINDOW:
                 raise ValueError(f"notice {k} is shorter than {WINDOW} bytes")
-            for at, value in enumerate(smallest_hashes(text, WINDOW).tolist()):
+            for at, value in enumerate(smallest_hashes(text, WINDOW, GRAM).tolist()):
                 places[value].append((k, at))
         self.places = dict(places)
         self.prints = np.array(sorted(places), np.uint64)
@@ -50,7 +51,7 @@ class NoticeIndex:
         """(notice, where it would begin), one for each stretch of shared fingerprints."""
         found = set()
         for begin in range(0, len(folded) - WINDOW + 1, STARTS_AT_ONCE):
-            values = smallest_hashes(folded[begin:begin + STARTS_AT_ONCE + WINDOW - 1], WINDOW)
+            values = smallest_hashes(folded[begin:begin + STARTS_AT_ONCE + WINDOW - 1], WINDOW, GRAM)
             at = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
             near = np.minimum(np.searchsorted(self.prints, values[at]), len(self.prints) - 1)
             for k in at[self.prints[near] == values[at]].tolist():

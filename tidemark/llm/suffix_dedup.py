@@ -29,7 +29,8 @@ from tidemark.llm.fingerprints import STARTS_AT_ONCE, smallest_hashes
 from tidemark.llm.suffix_array import shares_prefix, suffix_array
 from tidemark.session import ship_package
 
-SHARD_BYTES = 8 << 20
+GRAM = 20  # long enough that unrelated texts seldom share one
+SHARD_BYTES = 2 << 20
 SEGMENT = ["anchor", "segment", "doc", "version", "start", "n"]
 SEGMENT_SQL = "anchor long, segment long, doc long, version long, start long, n long"
 
@@ -39,7 +40,7 @@ def _segments(data: bytes, length: int) -> Iterator[tuple[np.ndarray, list[int],
     import xxhash
     for begin in range(0, len(data) - length + 1, STARTS_AT_ONCE):
         part = data[begin:begin + STARTS_AT_ONCE + length - 1]
-        anchors = smallest_hashes(part, length)
+        anchors = smallest_hashes(part, length, GRAM)
         starts = np.concatenate([[0], np.flatnonzero(anchors[1:] != anchors[:-1]) + 1])
         ends = np.append(starts[1:], len(anchors))
         hashes = [xxhash.xxh3_64_intdigest(part[a:b]) for a, b in zip(starts.tolist(), (ends + length - 1).tolist())]
