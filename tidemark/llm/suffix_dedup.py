@@ -31,8 +31,10 @@ from tidemark.session import ship_package
 
 GRAM = 20  # long enough that unrelated texts seldom share one
 SHARD_BYTES = 2 << 20
-SEGMENT = ["anchor", "segment", "doc", "version", "start", "n"]
-SEGMENT_SQL = "anchor long, segment long, doc long, version long, start long, n long"
+# ``place`` holds a segment's first start and, in its last bits, how many strings start in it.
+SEGMENT = ["anchor", "segment", "doc", "version", "place"]
+SEGMENT_SQL = "anchor long, segment long, doc long, version long, place long"
+COUNT_BITS = 21
 
 
 def _segments(data: bytes, length: int) -> Iterator[tuple[np.ndarray, list[int], np.ndarray, np.ndarray]]:
@@ -73,7 +75,7 @@ def _cut_documents(length: int):
                 for anchors, hashes, starts, counts in _segments(data, length):
                     n = len(starts)
                     found.append([anchors.view(np.int64), np.array(hashes, np.uint64).view(np.int64),
-                                  np.full(n, docs[k]), np.full(n, versions[k]), starts, counts])
+                                  np.full(n, docs[k]), np.full(n, versions[k]), (starts << COUNT_BITS) + counts])
                     size += n
                 if found and (size >= 1 << 19 or k == batch.num_rows - 1):
                     rows, first = _first_in_batch([np.concatenate(c) for c in zip(*found)])
@@ -234,10 +236,11 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, length: int =
     long_enough = rows.where(F.octet_length("data") >= length)
 
     segments = long_enough.select("doc", "version", "data").mapInArrow(_cut_documents(length), SEGMENT_SQL)
-    spread = F.when(F.col("anchor") == 0, F.xxhash64("doc", "start")).otherwise(F.col("anchor"))
-    segments = segments.withColumn("spread", spread).repartition("spread").drop("spread") \
-        .sortWithinPartitions("anchor", "segment", "doc")
-    matched = write_table(spark, segments.mapInArrow(_match_segments, SEGMENT_SQL), "segments")
+    spread = F.when(F.col("anchor") == 0, F.xxhash64("doc", "place")).otherwise(F.col("anchor"))
+    segments = segments.repartition(spread).sortWithinPartitions("anchor", "segment", "doc")
+    matched = write_table(spark, segments.mapInArrow(_match_segments, SEGMENT_SQL), "segments").select(
+        "anchor", "doc", "version", F.shiftright("place", COUNT_BITS).alias("start"),
+        F.col("place").bitwiseAND((1 << COUNT_BITS) - 1).alias("n"))
 
     open_ = matched.where("anchor <> 0").groupBy("doc", "version") \
         .agg(F.collect_list(F.struct("anchor", "start", "n")).alias("open"))
