@@ -1,14 +1,16 @@
 """Byte-pair encoding with the tokenizers library, at the speed of a word lookup.
 
-The library encodes each distinct word once per Python worker; texts are then joined from
+The library encodes each distinct word once per task; texts are then joined from
 the stored ids. Texts are cut only where no token of a byte-level vocabulary can cross.
 """
 
 from __future__ import annotations
 
+import contextlib
 import functools
 import json
 import re
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -26,7 +28,7 @@ BYTE_SIGNS = {b: 256 + k for k, b in enumerate(sorted({*range(256)} - {*SHOWN}))
 class WordIds(dict):
     """Ids of pieces of text, as little-endian unsigned 32-bit integers; forgets all when full."""
 
-    def __init__(self, encode, max_pieces: int = 1_000_000, max_length: int = 64):
+    def __init__(self, encode, max_pieces: int = 600_000, max_length: int = 48):
         super().__init__()
         self.encode, self.max_pieces, self.max_length = encode, max_pieces, max_length
 
@@ -65,12 +67,22 @@ class TextEncoder:
         return b"".join(map(self.ids.__getitem__, pieces))
 
 
-@functools.lru_cache(maxsize=2)
-def encoder(tokenizer_json: bytes) -> TextEncoder:
-    """One encoder per Python worker and tokenizer, kept across tasks."""
+@functools.lru_cache(maxsize=1)
+def _loaded(tokenizer_json: bytes) -> TextEncoder:
     return TextEncoder(tokenizer_json)
 
 
+@contextlib.contextmanager
+def text_encoder(tokenizer_json: bytes) -> Iterator[TextEncoder]:
+    """The encoder for one task. The tokenizer stays loaded in the worker; the word ids go,
+    so that later steps in the same worker have their memory."""
+    encoder = _loaded(tokenizer_json)
+    try:
+        yield encoder
+    finally:
+        encoder.ids.clear()
+
+
 def read_model(path: str) -> bytes:
     """A tokenizer file, read once where the job is started; tasks get its bytes."""
     with open(path, "rb") as f:

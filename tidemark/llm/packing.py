@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.bpe import encoder, read_model
+from tidemark.llm.bpe import read_model, text_encoder
 from tidemark.llm.common import Rows, texts, write_table
 from tidemark.session import ship_package
 
@@ -119,12 +119,11 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer_path: str, en
     end = end_id.to_bytes(ID_BYTES, "little")
 
     def encode_and_pack(batches):
-        encode = encoder(model.value)
-
         def pieces():
-            for doc_id, text in texts(batches):
-                ids = encode(text) + end
-                yield Piece(doc_id, 0, len(ids) // ID_BYTES, ids)
+            with text_encoder(model.value) as encode:
+                for doc_id, text in texts(batches):
+                    ids = encode(text) + end
+                    yield Piece(doc_id, 0, len(ids) // ID_BYTES, ids)
         return _pack(pieces(), length, max_open, 0)
 
     def repack(round_no):

@@ -132,7 +132,7 @@ class PieceEncoder:
         return ids, sources[np.concatenate([[0], ends[:-1]])], sources[ends], decoded
 
 
-@functools.lru_cache(maxsize=2)
+@functools.lru_cache(maxsize=1)
 def piece_encoder(model: bytes) -> PieceEncoder:
     """One encoder per Python worker and model, kept across tasks."""
     return PieceEncoder(model)

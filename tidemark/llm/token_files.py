@@ -19,7 +19,7 @@ import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.bpe import encoder, read_model
+from tidemark.llm.bpe import read_model, text_encoder
 from tidemark.llm.common import Rows, texts
 from tidemark.session import ship_package
 
@@ -60,11 +60,10 @@ def write_token_files(spark: SparkSession, docs: DataFrame, folder: str, tokeniz
     dtype = "<u2" if vocab_size <= 1 << 16 else "<u4"
 
     def write(batches):
-        encode = encoder(model.value)
         fs, root = open_folder(folder)
         fs.create_dir(root, recursive=True)
         name, docs_, ends = f"tokens-{uuid.uuid4().hex}", [], [0]
-        with fs.open_output_stream(f"{root}/{name}.ids") as out:
+        with text_encoder(model.value) as encode, fs.open_output_stream(f"{root}/{name}.ids") as out:
             for doc_id, text in texts(batches):
                 ids = np.append(np.frombuffer(encode(text), "<u4"), end_id).astype(dtype)
                 out.write(ids.tobytes())
