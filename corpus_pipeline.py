@@ -38,10 +38,11 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages of 50 bytes or more that an earlier document holds; every document stays."""
+    """Cut passages of 50 bytes or more that an earlier document holds. Every document stays,
+    also one of which nothing is left; a null text becomes empty."""
     found = remove_repeated_passages(spark, docs, length=50, keep_row=True)
-    text = F.when(F.col("n_removed") > 0, whole_characters("kept")).otherwise(F.col("source.text"))
-    cut = found.select(*(text.alias(c) if c == "text" else F.col("source")[c].alias(c) for c in docs.columns))
+    cut = found.select(*(whole_characters("kept").alias(c) if c == "text" else F.col("source")[c].alias(c)
+                         for c in docs.columns))
     return cut.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 

@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from tidemark.session import new_work_dir
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a table is written: drop its shuffle files at the end, and pass whole texts to Python
+# in batches of few rows, as thousands of long ones would fill a worker's memory.
+WRITE_CONF = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+              "spark.sql.execution.arrow.maxRecordsPerBatch": "2000"}
 
 
 def write_table(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
@@ -21,12 +24,14 @@ def write_table(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     shuffle files behind the rows are dropped as soon as the table stands.
     """
     path = new_work_dir(spark, label)
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    before = {key: spark.conf.get(key) for key in WRITE_CONF}
+    for key, value in WRITE_CONF.items():
+        spark.conf.set(key, value)
     try:
         df.write.option("compression", "zstd").parquet(path)
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -30,7 +30,8 @@ from tidemark.llm.suffix_array import shares_prefix, suffix_array
 from tidemark.session import ship_package
 
 GRAM = 20  # long enough that unrelated texts seldom share one
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 1 << 20
+SEGMENTS_AT_ONCE = 1 << 17
 # ``place`` holds a segment's first start and, in its last bits, how many strings start in it.
 SEGMENT = ["anchor", "segment", "doc", "version", "place"]
 SEGMENT_SQL = "anchor long, segment long, doc long, version long, place long"
@@ -77,7 +78,7 @@ def _cut_documents(length: int):
                     found.append([anchors.view(np.int64), np.array(hashes, np.uint64).view(np.int64),
                                   np.full(n, docs[k]), np.full(n, versions[k]), (starts << COUNT_BITS) + counts])
                     size += n
-                if found and (size >= 1 << 19 or k == batch.num_rows - 1):
+                if found and (size >= SEGMENTS_AT_ONCE or k == batch.num_rows - 1):
                     rows, first = _first_in_batch([np.concatenate(c) for c in zip(*found)])
                     rows[0] = np.where(first, rows[0], 0)
                     # Settled rows are spread by a hash of their document.
@@ -221,7 +222,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, length: int =
 
     Returns one row per document: row_key, doc_id, kept (the remaining bytes), n_removed,
     spans (start and end of each removed run of bytes), and with ``keep_row`` the document's
-    own columns as the struct ``source``. All strings are judged on the input.
+    other columns as the struct ``source``. All strings are judged on the input.
     A null text counts as empty; a null id as larger than any other; rows with one id keep
     what only they share; an empty table gives no rows.
     """
@@ -232,7 +233,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, length: int =
     rows = docs.select(row_key(docs).alias("row_key"), F.col(id_col).alias("doc_id"),
                        F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1)).alias("doc"),
                        F.crc32(data).alias("version"), data.alias("data"),
-                       *([F.struct(*(docs[c] for c in docs.columns)).alias("source")] if keep_row else []))
+                       *([F.struct(*(docs[c] for c in docs.columns if c != text_col)).alias("source")] if keep_row else []))
     long_enough = rows.where(F.octet_length("data") >= length)
 
     segments = long_enough.select("doc", "version", "data").mapInArrow(_cut_documents(length), SEGMENT_SQL)
