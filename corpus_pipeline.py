@@ -15,7 +15,7 @@ from tidemark.llm.language_id import UNKNOWN, identify_languages
 from tidemark.llm.packing import pack_documents
 from tidemark.llm.queries import tokenizer
 from tidemark.llm.simhash import near_duplicates
-from tidemark.llm.suffix_dedup import remove_repeated_passages, whole_characters
+from tidemark.llm.suffix_dedup import remove_repeated_passages
 from tidemark.tables import read_table
 
 
@@ -41,8 +41,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: st
     """Cut passages of 50 bytes or more that an earlier document holds. Every document stays,
     also one of which nothing is left; a null text becomes empty."""
     found = remove_repeated_passages(spark, docs, length=50, keep_row=True)
-    cut = found.select(*(whole_characters("kept").alias(c) if c == "text" else F.col("source")[c].alias(c)
-                         for c in docs.columns))
+    cut = found.select(*("text" if c == "text" else F.col("source")[c].alias(c) for c in docs.columns))
     return cut.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 

@@ -79,7 +79,7 @@ def align(notice: list[bytes], text: list[bytes], shift: int, band: int = BAND)
                 if cell and cell[0] > 1:
                     options.append((cell[0] - 1, *cell[1:]))
             now[j] = max(options)
-            best = max(best, now[j])
+            best = max(best, now[j], key=lambda cell: (cell[0], -abs(cell[2] - shift)))
         before = now
     return best[1:]
 

@@ -2,9 +2,9 @@
 
 A fingerprint has 64 bits, each the majority vote of the document's word shingles. Every bit
 position gets a random vector of ``radius`` + 1 bits, and every non-zero vector v of that
-length gives a mask: the positions whose vector is orthogonal to v. Any ``radius`` positions
-leave some v orthogonal to them all, so two fingerprints that differ in at most ``radius``
-bits agree under at least one of the 2^(radius+1) - 1 masks. No such pair is missed.
+length gives a mask: the positions whose vector is not orthogonal to v. Any ``radius``
+positions leave some v orthogonal to them all, whose mask leaves them out. So two fingerprints
+that differ in at most ``radius`` bits agree under at least one of the 2^(radius+1) - 1 masks.
 """
 
 from __future__ import annotations
@@ -51,7 +51,7 @@ def covering_masks(radius: int, seed: int = 1) -> list[int]:
     """Masks of 64 bits of which any two fingerprints within ``radius`` bits agree under one."""
     draw = random.Random(seed)
     vectors = [draw.randrange(1, 1 << radius + 1) for _ in range(64)]
-    return [sum(1 << k for k, m in enumerate(vectors) if (m & v).bit_count() % 2 == 0)
+    return [sum(1 << k for k, m in enumerate(vectors) if (m & v).bit_count() % 2)
             for v in range(1, 1 << radius + 1)]
 
 

@@ -18,7 +18,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -207,11 +206,14 @@ def _cut_out(length: int):
                 kept.append(np.frombuffer(data, np.uint8)[~gone[1:-1]].tobytes())
                 removed.append(int(gone.sum()))
                 spans.append([{"start": a, "end": b} for a, b in edges.tolist()])
+            more = []
+            if batch.num_columns > 5:
+                more = [batch.column(5), pa.array([b.decode("utf-8", "ignore") for b in kept], pa.string())]
             span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(kept, pa.binary()), pa.array(removed, pa.int64()),
-                 pa.array(spans, span), *batch.columns[5:]],
-                names=["row_key", "doc_id", "kept", "n_removed", "spans", *batch.schema.names[5:]])
+                 pa.array(spans, span), *more],
+                names=["row_key", "doc_id", "kept", "n_removed", "spans", *["source", "text"][:len(more)]])
     return run
 
 
@@ -222,7 +224,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, length: int =
 
     Returns one row per document: row_key, doc_id, kept (the remaining bytes), n_removed,
     spans (start and end of each removed run of bytes), and with ``keep_row`` the document's
-    other columns as the struct ``source``. All strings are judged on the input.
+    other columns as the struct ``source`` and ``text``, what is left without cut characters. All strings are judged on the input.
     A null text counts as empty; a null id as larger than any other; rows with one id keep
     what only they share; an empty table gives no rows.
     """
@@ -258,13 +260,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, length: int =
               "n_removed long, spans array<struct<start:bigint,end:bigint>>")
     result = rows.limit(0).mapInArrow(_cut_out(length), schema).schema
     if keep_row:
-        result = result.add(rows.schema["source"])
+        result = result.add(rows.schema["source"]).add("text", StringType())
     return rows.join(ranges, ["doc", "version"], "left") \
         .select("row_key", "doc_id", "data", "starts", "counts", *(["source"] if keep_row else [])) \
         .mapInArrow(_cut_out(length), result)
-
-
-@F.pandas_udf(StringType())
-def whole_characters(data: pd.Series) -> pd.Series:
-    """Bytes as text, without characters of which only a part is left."""
-    return data.map(lambda b: None if b is None else bytes(b).decode("utf-8", "ignore"))
