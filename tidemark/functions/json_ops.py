@@ -45,7 +45,8 @@ def jsonp(json: Column, callback: str = "cb") -> Column:
 def parse_object(json: Column | str, schema: T.StructType) -> Column:
     """``from_json`` into ``schema`` that yields NULL, not partial fields, for input
     that is empty, truncated, invalid or not a JSON object. Unknown properties are
-    ignored; absent ones are NULL."""
+    ignored; absent ones, and ones of another type, are NULL by themselves."""
     full = T.StructType(list(schema.fields) + [T.StructField("_corrupt", T.StringType())])
     parsed = F.from_json(_col(json), full, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    return F.when(parsed.isNotNull() & parsed["_corrupt"].isNull(), parsed.dropFields("_corrupt"))
+    is_object = parsed["_corrupt"].isNull() | F.json_object_keys(_col(json)).isNotNull()
+    return F.when(parsed.isNotNull() & is_object, parsed.dropFields("_corrupt"))

@@ -79,7 +79,7 @@ def parse_envelopes(messages: DataFrame, image_type: T.DataType = T.StringType()
     Adds flat columns ``op, before, after, source, env_ts_ms, ddl, database_name,
     wrapped, is_object``. The wrapped form (``payload`` object) wins over the bare
     one. ``is_object`` is false for NULL values, invalid JSON and JSON that is not
-    an object, which the corrupt-record column flags in the same single parse.
+    an object. A field whose value does not fit its type is NULL by itself.
     """
     m = F.from_json(F.col(value_col), message_schema(image_type),
                     {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
@@ -91,7 +91,9 @@ def parse_envelopes(messages: DataFrame, image_type: T.DataType = T.StringType()
     def pick(field: str) -> Column:
         return F.when(wrapped, F.col(f"_m.payload.{field}")).otherwise(F.col(f"_m.{field}"))
 
-    is_object = F.col("_m").isNotNull() & F.col(f"_m.{CORRUPT_FIELD}").isNull()
+    # The parse also flags objects with a field of another type; that field alone is NULL then.
+    is_object = F.col("_m").isNotNull() & (
+        F.col(f"_m.{CORRUPT_FIELD}").isNull() | F.json_object_keys(value_col).isNotNull())
     return df.select(
         *messages.columns,
         pick("op").alias("op"),

@@ -71,14 +71,19 @@ def upsert(spark: SparkSession, changes: DataFrame, path: str, keys: Sequence[st
     batch = latest_by_key(batch, record, order)
     data = f"{path}/data"
     if path_exists(spark, data):
-        stored = spark.read.parquet(data)
-        touched = batch.select(*parts).distinct()
-        existing = stored.join(touched, parts, "left_semi") if parts else stored
-        merged = latest_by_key(existing.unionByName(batch.select(*stored.columns)), record, order)
-        # The merge reads the partitions it replaces: stage it first, then swap it in.
         staging = f"{path}/_staging/{batch_id}"
-        merged.write.mode("overwrite").parquet(staging)
-        merged = spark.read.parquet(staging)
+        # A complete staging copy is left by a run that ended while it was being swapped in:
+        # the table may lack partitions then, and the copy has them.
+        if not path_exists(spark, f"{staging}/_SUCCESS"):
+            # The schema is given, as a first batch without rows leaves no file to infer it from.
+            stored = spark.read.schema(batch.schema).parquet(data)
+            touched = batch.select(*parts).distinct()
+            same = [stored[p].eqNullSafe(touched[p]) for p in parts]
+            existing = stored.join(touched, same, "left_semi") if parts else stored
+            merged = latest_by_key(existing.unionByName(batch), record, order)
+            # The merge reads the partitions it replaces: stage it first, then swap it in.
+            merged.write.mode("overwrite").parquet(staging)
+        merged = spark.read.schema(batch.schema).parquet(staging)
     else:
         merged = batch
     writer = merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

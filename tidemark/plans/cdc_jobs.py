@@ -18,7 +18,7 @@ from tidemark.functions.json_ops import tag_image
 from tidemark.operators import cdc
 from tidemark.sources import messages as msg
 from tidemark.session import new_work_dir, written
-from tidemark.tables import read_table, spread
+from tidemark.tables import read_table
 
 PRODUCT_COLUMNS = ["id", "sku", "name", "description", "weight", "price_cents", "updated_ms"]
 MEMBER_COLUMNS = ["id", "user_code", "name", "age_band", "sex", "city", "updated_ms"]
@@ -35,8 +35,8 @@ def _messages(spark: SparkSession, data_dir: str, topic: str | None = None) -> D
     log = _log(spark, data_dir)
     if topic is not None:
         log = log.where(F.col("topic") == topic)
-    return cdc.first_landing(spread(cdc.with_row_identity(log).select(
-        *cdc.MESSAGE_ID, "value", "ingest_ts", cdc.ROW_FILE, cdc.ROW_INDEX)))
+    return cdc.first_landing(cdc.with_row_identity(log).select(
+        *cdc.MESSAGE_ID, "value", "ingest_ts", cdc.ROW_FILE, cdc.ROW_INDEX))
 
 
 def table_changelog(spark: SparkSession, data_dir: str, topic: str, image: T.StructType,
@@ -198,7 +198,7 @@ def cdc_schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_dedup_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per message with its first landing time."""
-    return cdc.first_landing(spread(cdc.with_row_identity(_log(spark, data_dir))))
+    return cdc.first_landing(cdc.with_row_identity(_log(spark, data_dir)))
 
 
 def cdc_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,8 +261,8 @@ PURCHASE_MEMBER_IMAGE = T.StructType(
 def current_tables(spark: SparkSession, data_dir: str, topics: list[str], image: T.StructType) -> DataFrame:
     """Current rows of several captured tables at once, keyed by (topic, id)."""
     log = _log(spark, data_dir).where(F.col("topic").isin(*topics))
-    msgs = cdc.first_landing(spread(cdc.with_row_identity(log).select(
-        *cdc.MESSAGE_ID, "value", "ingest_ts", cdc.ROW_FILE, cdc.ROW_INDEX)))
+    msgs = cdc.first_landing(cdc.with_row_identity(log).select(
+        *cdc.MESSAGE_ID, "value", "ingest_ts", cdc.ROW_FILE, cdc.ROW_INDEX))
     changes = cdc.row_changes(msgs, image).select("topic", "op", "before", "after", "src_file", "src_pos")
     rows = cdc.expand_changelog(changes).select(
         "topic", "kind", "kind_rank", F.col("image.id").alias("id"), "image", "src_file", "src_pos")

@@ -25,7 +25,7 @@ from tidemark.operators.udf import PAIR_ITEMS_TYPE, PairItems, as_view, register
 from tidemark.plans.cdc_jobs import current_members, current_purchases
 from tidemark.session import fs_path, new_work_dir, ship_package, written
 from tidemark.sources.relational import read_in_key_ranges
-from tidemark.tables import read_table, spread
+from tidemark.tables import read_table
 
 PROFILE_FIELDS = [("age", "string"), ("sex", "string")]
 
@@ -158,9 +158,9 @@ def lookup_refresh(spark: SparkSession, data_dir: str, ttl_seconds: int = 3600)
     found per key from writes pre-aggregated per (key, reload period), so the
     window below holds at most two rows per key and period.
     """
-    if ttl_seconds <= 0:
-        raise ValueError("ttl_seconds must be positive")
-    ttl_us = ttl_seconds * 1_000_000
+    if ttl_seconds < 0:
+        raise ValueError("ttl_seconds must not be negative")
+    ttl_us = max(1, ttl_seconds * 1_000_000)  # without a TTL every instant is a reload
     imps = _impressions(spark, data_dir).withColumn(
         "_reload", F.floor(ntz_as_utc_micros("arrival_ts") / ttl_us).cast("bigint"))
     writes = read_table(spark, data_dir, "kv_writes").where(F.col("db") == 0)
@@ -275,8 +275,8 @@ def json_extract(spark: SparkSession, data_dir: str) -> DataFrame:
                           T.StructField("after", T.StructType([T.StructField("id", T.LongType()),
                                                                T.StructField("name", T.StringType())]))])
     schema = T.StructType(list(inner.fields) + [T.StructField("payload", inner)])
-    log = cdc.first_landing(spread(cdc.with_row_identity(read_table(spark, data_dir, "change_events"))
-                                   .select(*cdc.MESSAGE_ID, "value", "ingest_ts", cdc.ROW_FILE, cdc.ROW_INDEX)))
+    log = cdc.first_landing(cdc.with_row_identity(read_table(spark, data_dir, "change_events"))
+                                   .select(*cdc.MESSAGE_ID, "value", "ingest_ts", cdc.ROW_FILE, cdc.ROW_INDEX))
     e = parse_object("value", schema)
     env = F.when(e["payload"].isNotNull(), e["payload"]).otherwise(e.dropFields("payload"))
     out = log.select(*cdc.MESSAGE_ID, env.alias("e"))
@@ -288,10 +288,11 @@ def json_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_series_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per data point of JSON metric series arrays."""
-    schema = "array<struct<metric:string,dps:map<string,double>>>"
+    schema = "struct<metric:string,dps:map<string,double>>"
     p = read_table(spark, data_dir, "json_payloads").where(F.col("kind") == "series")
     series = p.where(F.json_array_length("body").isNotNull()).select(
-        "payload_id", F.posexplode(F.from_json("body", schema)).alias("series_no", "s"))
+        "payload_id", F.posexplode(F.filter(F.from_json("body", "array<string>"), lambda x: F.ltrim(x).startswith("{")))
+        .alias("series_no", "series")).withColumn("s", F.from_json("series", schema))
     points = series.select("payload_id", "series_no", F.col("s.metric").alias("metric"),
                            F.explode("s.dps").alias("k", "value"))
     return points.where(F.col("k").rlike(r"^-?[0-9]+$")).select(

@@ -8,13 +8,3 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``; filters and projections on the result reach the scan."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Input that arrives in fewer splits than the cluster has task slots (one large
-    file or row group) is spread round-robin, so the CPU-heavy steps after it use every
-    slot. Input split finer than that, as any large table is, is left alone: no shuffle."""
-    slots = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
