@@ -5,54 +5,117 @@ import time
 
 from pyspark.sql import functions as F
 
-from tidemark.functions.envelope import MEMBER_IMAGE, MEMBER_TOPIC
-from tidemark.plans import cdc_jobs, lake_jobs
+from tests.oracle import duckdb_over
+from tidemark.operators import change_table
+from tidemark.plans import lookup_sql
 from tidemark.session import new_work_dir
-from tidemark.streaming import capture, lake_reader
+from tidemark.streaming import capture, jobs, lake_reader
 from tidemark.streaming.lookup_refresh import DimensionCache, enrich_stream
-from tidemark.operators import lake
 
 
 def _small(data_root):
     return os.path.join(data_root, "sf0.001")
 
 
-def test_captured_member_stream_equals_batch(spark, data_root):
-    work = new_work_dir(spark, "test-capture")
-    capture.capture_table(spark, _small(data_root), f"{work}/t", f"{work}/cp", MEMBER_TOPIC, MEMBER_IMAGE,
-                          name_glob="change_events.parquet")
-    cols = ["db_name", "table_name", "operation_ts", "id", "user_code", "name", "age_band", "sex", "city"]
-    got = sorted(lake.read_table(spark, f"{work}/t").select(*cols).collect())
-    want = sorted(cdc_jobs.captured_table_with_metadata(spark, _small(data_root)).select(*cols).collect())
-    assert got == want
-
-
-def test_routed_stream_equals_batch(spark, data_root):
+def test_routed_stream_keeps_other_tables_apart(spark, data_root):
     work = new_work_dir(spark, "test-route")
     tables = {"shop_product": f"{work}/product", "crm_member": f"{work}/member"}
     capture.route_into_tables(spark, _small(data_root), tables, f"{work}/side", f"{work}/cp",
                               name_glob="change_events.parquet")
-    got = sorted([("product_lake", r.id, r.name) for r in lake.read_table(spark, tables["shop_product"]).collect()]
-                 + [("member_lake", r.id, r.name) for r in lake.read_table(spark, tables["crm_member"]).collect()])
-    want = sorted(tuple(r) for r in lake_jobs.routed_lake_upsert(spark, _small(data_root)).collect())
-    assert got == want
+    got = sorted([("product_lake", r.id, r.name) for r in change_table.current(spark, tables["shop_product"], ["id"]).collect()]
+                 + [("member_lake", r.id, r.name) for r in change_table.current(spark, tables["crm_member"], ["id"]).collect()])
+    assert got == sorted(tuple(r) for r in duckdb_over(_small(data_root)).sql(lookup_sql.ROUTED_KEYED_TABLES).fetchall())
     assert spark.read.parquet(f"{work}/side").where(F.col("topic").contains("Promo_Code")).count() > 0
 
 
+CHANGE = "kind string, kind_rank int, src_file string, src_pos bigint, id bigint, name string"
+
+
+def _changes(spark, *rows):
+    return spark.createDataFrame(list(rows), CHANGE)
+
+
+def _emitted(spark, out):
+    return sorted((r["version"], r["id"], r["name"], r["kind"]) for r in change_table.changes_of(spark, out).collect())
+
+
 def test_commit_reader_emits_each_commit_once_across_restarts(spark):
-    work = new_work_dir(spark, "test-commits")
-    cols = "kind string, kind_rank int, src_file string, src_pos bigint, id bigint, name string"
-    c1 = spark.createDataFrame([("+I", 2, "f", 1, 1, "a"), ("+I", 2, "f", 2, 2, "b")], cols)
-    c2 = spark.createDataFrame([("-D", 1, "f", 3, 1, None), ("+I", 2, "f", 0, 2, "stale")], cols)
-    lake.append_commit(spark, c1, work, 1)
-    args = (spark, work, c1.schema, f"{work}/state", f"{work}/out", f"{work}/cp")
-    lake_reader.follow_commits(*args, available_now=True)
-    lake.append_commit(spark, c2, work, 2)
-    lake_reader.follow_commits(*args, available_now=True)
-    lake_reader.follow_commits(*args, available_now=True)
-    rows = sorted((r["commit"], r["id"], r["name"], r[lake.DELETED])
-                  for r in lake_reader.emitted(spark, f"{work}/out").collect())
-    assert rows == [(1, 1, "a", False), (1, 2, "b", False), (2, 1, None, True), (2, 2, "b", False)]
+    table, out = new_work_dir(spark, "test-commits"), new_work_dir(spark, "test-states")
+    c1 = _changes(spark, ("+I", 2, "f", 1, 1, "a"), ("+I", 2, "f", 2, 2, "b"))
+    c2 = _changes(spark, ("-D", 1, "f", 3, 1, None), ("+I", 2, "f", 0, 2, "stale"))
+    follow = lambda: lake_reader.follow_commits(spark, table, out, f"{out}/cp")
+    change_table.append(spark, c1, table, 1)
+    follow()
+    change_table.append(spark, c2, table, 2)
+    follow()
+    follow()
+    assert _emitted(spark, out) == [(1, 1, "a", "+I"), (1, 2, "b", "+I"), (2, 1, None, "-D"), (2, 2, "b", "+I")]
+
+
+def test_a_commit_is_read_only_when_all_its_files_are_there(spark):
+    table, out = new_work_dir(spark, "test-commits"), new_work_dir(spark, "test-states")
+    change_table.append(spark, _changes(spark, ("+I", 2, "f", 1, 1, "a")), table, 1)
+    # Files of a commit that its writer hasn't finished.
+    _changes(spark, ("+I", 2, "f", 2, 2, "b")).write.parquet(f"{table}/changes/version=2")
+    lake_reader.follow_commits(spark, table, out, f"{out}/cp")
+    assert _emitted(spark, out) == [(1, 1, "a", "+I")]
+    change_table.append(spark, _changes(spark, ("+I", 2, "f", 2, 2, "b"), ("+I", 2, "f", 3, 3, "c")).repartition(2), table, 2)
+    lake_reader.follow_commits(spark, table, out, f"{out}/cp")
+    assert _emitted(spark, out) == [(1, 1, "a", "+I"), (2, 2, "b", "+I"), (2, 3, "c", "+I")]
+
+
+def test_a_batch_of_commits_run_again_emits_the_same_states(spark):
+    table, out = new_work_dir(spark, "test-commits"), new_work_dir(spark, "test-states")
+    for version, name in ((1, "old"), (2, "new"), (3, "newer")):
+        change_table.append(spark, _changes(spark, ("+I", 2, "f", version, 1, name)), table, version)
+    want = [(1, 1, "old", "+I"), (2, 1, "new", "+I"), (3, 1, "newer", "+I")]
+    for versions in ([1], [2, 3], [2, 3]):
+        batch = spark.createDataFrame([(v,) for v in versions], "version long")
+        lake_reader.emit_commit_states(spark, batch, table, out, ["id"])
+        if versions[0] == 2:
+            change_table.compact(spark, out, ["id"])
+    assert _emitted(spark, out) == want
+
+
+def test_merge_on_read_tables(spark):
+    path = new_work_dir(spark, "test-table")
+    rows = lambda: sorted((r["id"], r["name"]) for r in change_table.current(spark, path, ["id"]).collect())
+    assert change_table.append(spark, _changes(spark), path, 0)
+    assert rows() == []
+    assert change_table.append(spark, _changes(spark, ("+I", 2, "f", 5, 1, "a"), ("+I", 2, "f", 6, None, "no id")), path, 1)
+    assert not change_table.append(spark, _changes(spark, ("+I", 2, "f", 9, 1, "again")), path, 1)
+    change_table.compact_when_due(spark, path, ["id"], every=2)
+    assert sorted(r["name"] for r in change_table.current(spark, path, ["id"]).collect()) == ["a", "no id"]
+    change_table.append(spark, _changes(spark, ("-D", 1, "f", 7, 1, "a"), ("+I", 2, "f", 8, None, "still none")), path, 2)
+    change_table.append(spark, _changes(spark, ("+U", 3, "f", 4, 1, "late")), path, 3)
+    before = rows()
+    assert before == [(None, "still none")]
+    change_table.compact(spark, path, ["id"])
+    assert rows() == before
+    assert change_table.latest(spark, path, ["id"]).count() == 2  # the delete marker stays
+
+
+def test_a_stopped_stream_resumes_with_input_left(spark):
+    work = new_work_dir(spark, "test-resume")
+    message = """{"op":"c","source":{"file":"f","pos":%d,"db":"shop","table":"product"},"after":{"id":%d,"name":"n%d"}}"""
+    for k in range(4):
+        spark.createDataFrame([("lakesrc.shop.product", 0, k, None, message % (k, k, k), None)], jobs.MESSAGE_SCHEMA) \
+            .coalesce(1).write.parquet(f"{work}/in/part={k}")
+    run = lambda n: jobs.materialize_products(spark, f"{work}/in", f"{work}/t", f"{work}/cp", stop_after_batches=n,
+                                              interval="6 seconds")
+    run(1)
+    assert 1 <= len(change_table.versions(spark, f"{work}/t")) < 4
+    run(None)
+    assert change_table.versions(spark, f"{work}/t") == [0, 1, 2, 3]
+    assert sorted(r["name"] for r in jobs.current_products(spark, f"{work}/t").collect()) == ["n0", "n1", "n2", "n3"]
+
+
+def test_rate_cap_also_holds_a_single_batch():
+    waits = []
+    cap = capture.RateCap(100, clock=lambda: 12.0, sleep=waits.append)
+    cap.hold(started=10.0, rows=1000)
+    cap.hold(started=10.0, rows=100)
+    assert waits == [8.0]
 
 
 def test_dimension_reloads_only_after_ttl(spark):

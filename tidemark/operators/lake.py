@@ -27,22 +27,22 @@ from tidemark.operators.cdc import DELETE, UPDATE_BEFORE, latest_by_key
 from tidemark.session import work_root
 
 DELETED = "_deleted"
-BUCKET = "_bucket"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as its object."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     return bool(fs.exists(p))
 
 
 def _mark_committed(spark: SparkSession, path: str, batch_id: int) -> None:
-    fs, p = _fs(spark, f"{path}/_commits/{batch_id}")
+    fs, p = file_system(spark, f"{path}/_commits/{batch_id}")
     fs.create(p, True).close()
 
 
@@ -52,21 +52,17 @@ def is_committed(spark: SparkSession, path: str, batch_id: int) -> bool:
 
 def upsert(spark: SparkSession, changes: DataFrame, path: str, keys: Sequence[str],
            partition_by: Sequence[str] = (), order: Sequence[str] = ("src_file", "src_pos", "kind_rank"),
-           batch_id: int = 0, buckets: int = 0) -> bool:
+           batch_id: int = 0) -> bool:
     """Apply a batch of changelog rows (``kind`` plus columns) to the table at ``path``.
 
     Rows of kind ``-D`` (or a lone ``-U``) become delete markers; every other row
-    upserts. ``buckets`` > 0 adds a hash bucket of the keys as a partition column,
-    so an unpartitioned table also rewrites only the buckets a batch touches.
-    Returns False when the batch id was already committed.
+    upserts. A batch without partition columns rewrites the whole table; streams keep such
+    tables as ``change_table`` instead. Returns False when the batch id was already committed.
     """
     if is_committed(spark, path, batch_id):
         return False
     parts = list(partition_by)
     batch = changes.withColumn(DELETED, F.col("kind").isin(DELETE, UPDATE_BEFORE))
-    if buckets:
-        batch = batch.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
-        parts = parts + [BUCKET]
     record = parts + list(keys)
     batch = latest_by_key(batch, record, order)
     data = f"{path}/data"
@@ -97,18 +93,7 @@ def upsert(spark: SparkSession, changes: DataFrame, path: str, keys: Sequence[st
 def read_table(spark: SparkSession, path: str, with_deleted: bool = False) -> DataFrame:
     """The table's rows; delete markers and internal columns only when asked."""
     df = spark.read.parquet(f"{path}/data")
-    if not with_deleted:
-        df = df.where(~F.col(DELETED)).drop(DELETED)
-    return df.drop(BUCKET) if BUCKET in df.columns else df
-
-
-def merge_on_read(base: DataFrame, changes: DataFrame, keys: Sequence[str],
-                  order: Sequence[str] = ("src_file", "src_pos", "kind_rank")) -> DataFrame:
-    """Current rows of a merge-on-read table: the base snapshot (with delete markers)
-    resolved against appended, unresolved change rows by log order."""
-    both = base.unionByName(changes, allowMissingColumns=True)
-    latest = latest_by_key(both, keys, order)
-    return latest.where(~F.col("kind").isin(DELETE, UPDATE_BEFORE))
+    return df if with_deleted else df.where(~F.col(DELETED)).drop(DELETED)
 
 
 def append_distinct(spark: SparkSession, rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
@@ -138,21 +123,3 @@ def register(spark: SparkSession, path: str, database: str, table: str, schema_d
               f"PARTITIONED BY ({', '.join(partition_by)}) LOCATION '{path}'")
     spark.catalog.recoverPartitions(name)
     return name
-
-
-def append_commit(spark: SparkSession, changes: DataFrame, table: str, commit: int) -> bool:
-    """Append one commit of change rows to a table's change log, as folder
-    ``changes/commit=<n>``. A commit already written completely is not written
-    again. Returns False when it was already there."""
-    target = f"{table}/changes/commit={commit}"
-    if path_exists(spark, f"{target}/_SUCCESS"):
-        return False
-    changes.write.mode("overwrite").parquet(target)
-    return True
-
-
-def append_commits(changes: DataFrame, table: str, commit_col: str = "commit") -> None:
-    """Write several commits of change rows in one job, one folder per commit value;
-    rewriting a commit replaces that commit's folder only (dynamic overwrite)."""
-    (changes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(commit_col).parquet(f"{table}/changes"))

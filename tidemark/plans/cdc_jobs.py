@@ -137,15 +137,6 @@ def cdc_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def captured_table_with_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current member rows captured from snapshot plus log, with source metadata columns."""
-    members = current_members(spark, data_dir)
-    return members.select(
-        F.col("db").alias("db_name"), F.col("tbl").alias("table_name"),
-        F.timestamp_millis("src_ts_ms").alias("operation_ts"),
-        "id", "user_code", "name", "age_band", "sex", "city")
-
-
 def cdc_tagged_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Envelopes of the crm database with dbName and tableName written into both images."""
     db, _ = cdc.topic_parts()
@@ -254,8 +245,9 @@ def current_purchase_value_by_age_band(spark: SparkSession, data_dir: str) -> Da
                                          F.sum("amount_cents").cast("bigint").alias("amount_cents"))
 
 
-PURCHASE_MEMBER_IMAGE = T.StructType(
-    list(PURCHASE_IMAGE.fields) + [f for f in MEMBER_IMAGE.fields if f.name not in PURCHASE_IMAGE.fieldNames()])
+# Only what the query reads: the fold carries these fields and no others.
+PURCHASE_MEMBER_IMAGE = T.StructType([PURCHASE_IMAGE["id"], PURCHASE_IMAGE["member_id"], PURCHASE_IMAGE["amount"],
+                                      MEMBER_IMAGE["age_band"]])
 
 
 def current_tables(spark: SparkSession, data_dir: str, topics: list[str], image: T.StructType) -> DataFrame:
@@ -271,4 +263,4 @@ def current_tables(spark: SparkSession, data_dir: str, topics: list[str], image:
 
 def decimal_cents(col: str) -> "F.Column":
     """A decimal amount sent as text, in whole cents, exactly (no floating point)."""
-    return (F.col(col).try_cast("decimal(24,6)") * 100).cast("bigint")
+    return (F.col(col).try_cast("decimal(38,6)") * 100).try_cast("bigint")

@@ -9,9 +9,6 @@ members, ``access_log``/``sites``, ``students``/``exam_scores`` and
 
 from __future__ import annotations
 
-import hashlib
-
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,10 +17,10 @@ from tidemark.functions.columns import epoch_millis_text, ntz_as_utc_micros, tex
 from tidemark.functions.json_ops import encode_without_empty, json_object_to_text_map, jsonp, parse_object
 from tidemark.operators import cdc, kv
 from tidemark.operators.constraints import key_violations
-from tidemark.operators.lookup import batched_fetch, json_profile, lookup, pairs_value
+from tidemark.operators.lookup import json_profile, lookup, pairs_value
 from tidemark.operators.udf import PAIR_ITEMS_TYPE, PairItems, as_view, register_sql_function, register_table_function
 from tidemark.plans.cdc_jobs import current_members, current_purchases
-from tidemark.session import fs_path, new_work_dir, ship_package, written
+from tidemark.session import new_work_dir, ship_package, written
 from tidemark.sources.relational import read_in_key_ranges
 from tidemark.tables import read_table
 
@@ -62,23 +59,12 @@ def lookup_inner(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impressions_enrich_kv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Impressions with age and sex from JSON profiles held in a key-value store by user
-    code, each value read by its key (a GET per distinct key), never by scanning the store;
-    the enriched rows are written to a table."""
-    return written(spark, _enrich_by_fetch(spark, data_dir, batch_size=1), "enriched-kv")
-
-
-def _enrich_by_fetch(spark: SparkSession, data_dir: str, batch_size: int) -> DataFrame:
-    store_path = write_key_store(kv_final(spark, data_dir, 0).select("key", "value"),
-                                 new_work_dir(spark, "kv-store"))
-    impressions = _impressions(spark, data_dir)
-    ship_package(spark)
-    fetched = batched_fetch(impressions, "user_id", parquet_key_fetcher(store_path), batch_size=batch_size,
-                            max_retries=3)
-    found = fetched.select(F.col("user_id").alias("key"), json_profile("value", PROFILE_FIELDS).alias("profile"))
-    out = lookup(impressions, found, F.col("user_id"), "key")
-    return out.select("log_id", "user_id", "event_ts", F.col("profile.age").alias("age"),
-                      F.col("profile.sex").alias("sex"))
+    """Impressions with age and sex from the store's JSON profiles by user code, written to a
+    table. The store's contents come from its write log, so this is a join; a store that
+    answers requests is read with ``tidemark.operators.lookup.batched_fetch``."""
+    out = lookup(_impressions(spark, data_dir), _json_store(spark, data_dir), F.col("user_id"), "key")
+    return written(spark, out.select("log_id", "user_id", "event_ts", F.col("profile.age").alias("age"),
+                                     F.col("profile.sex").alias("sex")), "enriched-kv")
 
 
 def impressions_enrich_kv_hash(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,38 +103,6 @@ def lookup_kv_field(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("log_id", "user_id", "city")
 
 
-def impressions_enrich_kv_batched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As ``impressions_enrich_kv``, fetching up to 30 keys per request from the store,
-    a failed request retried up to 3 times (waiting 0, 1, 2 seconds) before the job fails."""
-    return _enrich_by_fetch(spark, data_dir, batch_size=30)
-
-
-def write_key_store(entries: DataFrame, path: str) -> str:
-    """Write ``(key, value)`` entries as a file store split into 16 buckets by the
-    first hex digit of the key's MD5, a bucket a client can compute from the key."""
-    bucket = F.substring(F.md5(F.col("key")), 1, 1)
-    entries.withColumn("bucket", bucket).repartition("bucket").write.partitionBy("bucket").parquet(path)
-    return path
-
-
-def parquet_key_fetcher(path: str):
-    """A fetch function that reads only the buckets, and rows, of the requested keys."""
-    def fetch(keys: list[str]) -> dict[str, str | None]:
-        by_bucket: dict[str, list[str]] = {}
-        for k in keys:
-            by_bucket.setdefault(hashlib.md5(k.encode("utf-8")).hexdigest()[0], []).append(k)
-        found: dict[str, str | None] = {}
-        for b, ks in by_bucket.items():
-            part = f"{fs_path(path)}/bucket={b}"
-            try:
-                table = pq.read_table(part, columns=["key", "value"], filters=[("key", "in", ks)])
-            except FileNotFoundError:
-                continue
-            found.update(zip(table.column("key").to_pylist(), table.column("value").to_pylist()))
-        return found
-    return fetch
-
-
 def lookup_refresh(spark: SparkSession, data_dir: str, ttl_seconds: int = 3600) -> DataFrame:
     """Impressions enriched from a store that changes while they arrive; each impression
     sees the store as it was when its cached copy was loaded, at most ``ttl_seconds`` old.

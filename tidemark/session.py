@@ -108,12 +108,3 @@ def written(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     path = new_work_dir(spark, label)
     df.write.parquet(path)
     return spark.read.parquet(path)
-
-
-def fs_path(uri: str) -> str:
-    """A path Python file libraries accept: ``file:`` URIs become plain local paths."""
-    if uri.startswith("file://"):
-        return uri[len("file://"):]
-    if uri.startswith("file:"):
-        return uri[len("file:"):]
-    return uri
