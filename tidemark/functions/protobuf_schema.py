@@ -79,6 +79,15 @@ def basic_reading_file_descriptor() -> descriptor_pb2.FileDescriptorProto:
     return full
 
 
+def flat_message(name: str, fields: list[tuple[str, str]]) -> descriptor_pb2.FileDescriptorProto:
+    """A proto3 message of scalar fields, numbered from 1, given as (name, Protobuf type)."""
+    fdp = descriptor_pb2.FileDescriptorProto(name=f"{name.lower()}.proto", package="tidemark", syntax="proto3")
+    message = fdp.message_type.add(name=name)
+    for number, (field, kind) in enumerate(fields, start=1):
+        message.field.add(name=field, number=number, type=getattr(_F, f"TYPE_{kind.upper()}"), label=_F.LABEL_OPTIONAL)
+    return fdp
+
+
 def descriptor_set_bytes(fdp: descriptor_pb2.FileDescriptorProto) -> bytes:
     """A serialized ``FileDescriptorSet`` holding one file."""
     return descriptor_pb2.FileDescriptorSet(file=[fdp]).SerializeToString()

@@ -9,7 +9,8 @@ decoding so Catalyst prunes everything else at the scan.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from decimal import Decimal
 
 import pyarrow as pa
 from google.protobuf.descriptor import FieldDescriptor
@@ -48,11 +49,27 @@ def _value(f: FieldDescriptor, v):
     return v
 
 
-def to_python(msg) -> dict:
-    """A decoded message as plain values: unset scalars take proto3 defaults, an unset
-    message field is a struct of defaults, maps are lists of (key, value) pairs."""
+def decimal_bytes(value: Decimal) -> bytes:
+    """A decimal as its unscaled integer: two's complement, big-endian, fewest bytes."""
+    sign, digits, _ = value.as_tuple()
+    n = int("".join(map(str, digits))) * (-1 if sign else 1)
+    return n.to_bytes((n + (n < 0)).bit_length() // 8 + 1, "big", signed=True)
+
+
+def decimal_of(data: bytes, scale: int) -> Decimal | None:
+    """The decimal that ``decimal_bytes`` wrote; an unset field (no bytes) is NULL."""
+    if not data:
+        return None
+    n = int.from_bytes(data, "big", signed=True)
+    return Decimal((int(n < 0), tuple(map(int, str(abs(n)))), -scale))
+
+
+def to_python(msg, names: Sequence[str] | None = None) -> dict:
+    """A decoded message, or the named fields of it, as plain values: unset scalars take proto3
+    defaults, an unset message field is a struct of defaults, maps are lists of (key, value) pairs."""
     out = {}
-    for f in msg.DESCRIPTOR.fields:
+    known = msg.DESCRIPTOR.fields_by_name
+    for f in msg.DESCRIPTOR.fields if names is None else [known[n] for n in names]:
         v = getattr(msg, f.name)
         if ps._is_map(f):
             vf = f.message_type.fields_by_name["value"]
@@ -65,7 +82,7 @@ def to_python(msg) -> dict:
     return out
 
 
-def decode_bytes(cls, data: bytes | None) -> tuple[str, dict | None]:
+def decode_bytes(cls, data: bytes | None, names: Sequence[str] | None = None) -> tuple[str, dict | None]:
     """(status, values) of one payload: ``null``, ``corrupt`` or ``ok``."""
     if data is None:
         return STATUS_NULL, None
@@ -74,19 +91,19 @@ def decode_bytes(cls, data: bytes | None) -> tuple[str, dict | None]:
         msg.ParseFromString(bytes(data))
     except (DecodeError, ValueError, RuntimeError):
         return STATUS_CORRUPT, None
-    return STATUS_OK, to_python(msg)
+    return STATUS_OK, to_python(msg, names)
 
 
 def decode(df: DataFrame, column: str, descriptor_set: bytes, keep: Sequence[str] = (),
            fields: Sequence[str] | None = None, on_error: str = "null",
-           observation: Observation | None = None) -> DataFrame:
+           observation: Observation | None = None, decimals: Mapping[str, int] | None = None) -> DataFrame:
     """Decode a binary Protobuf column into typed columns, one output row per input row.
 
     ``descriptor_set`` is a serialized descriptor set; its first message is the
     schema. ``fields`` picks output fields (all by default). Adds ``_status``.
     ``on_error``: ``null`` gives NULL columns for corrupt payloads, ``drop`` removes
     those rows, ``fail`` stops the job at the first one. A NULL payload gives NULLs
-    and never fails. An ``observation`` receives the counts ``ok``, ``null`` and
+    and never fails. ``decimals`` maps bytes fields that hold a decimal to its scale. An ``observation`` receives the counts ``ok``, ``null`` and
     ``corrupt`` once an action has run.
     """
     if on_error not in ("null", "drop", "fail"):
@@ -94,7 +111,8 @@ def decode(df: DataFrame, column: str, descriptor_set: bytes, keep: Sequence[str
     desc = ps.message_descriptor(descriptor_set=descriptor_set)
     full = ps.spark_schema(desc)
     names = list(fields) if fields is not None else [f.name for f in full.fields]
-    value_fields = [full[n] for n in names]
+    scales = dict(decimals or {})
+    value_fields = [T.StructField(n, T.DecimalType(38, scales[n])) if n in scales else full[n] for n in names]
     key_fields = [df.schema[k] for k in keep]
     out_schema = T.StructType(key_fields + value_fields + [T.StructField("_status", T.StringType())])
     arrow_schema = to_arrow_schema(out_schema)
@@ -105,10 +123,12 @@ def decode(df: DataFrame, column: str, descriptor_set: bytes, keep: Sequence[str
             cols = {n: [] for n in names}
             statuses = []
             for data in batch.column(column).to_pylist():
-                status, values = decode_bytes(cls, data)
+                status, values = decode_bytes(cls, data, names)
                 if status == STATUS_CORRUPT and on_error == "fail":
                     raise ValueError("corrupt Protobuf payload")
                 statuses.append(status)
+                if values is not None:
+                    values.update((n, decimal_of(values[n], scale)) for n, scale in scales.items())
                 for n in names:
                     cols[n].append(values[n] if values is not None else None)
             arrays = [batch.column(k) for k in keep]
@@ -116,7 +136,7 @@ def decode(df: DataFrame, column: str, descriptor_set: bytes, keep: Sequence[str
             arrays.append(pa.array(statuses, type=pa.string()))
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
-    out = df.select(*keep, column).mapInArrow(run, out_schema)
+    out = df.select(*dict.fromkeys([*keep, column])).mapInArrow(run, out_schema)
     if observation is not None:
         out = out.observe(observation, *[F.count_if(F.col("_status") == s).alias(s)
                                          for s in (STATUS_OK, STATUS_NULL, STATUS_CORRUPT)])
@@ -160,7 +180,7 @@ def _scalar_in(f: FieldDescriptor, v):
         if ev is None:
             raise ValueError(f"undeclared name {v!r} of enum {f.enum_type.name}")
         return ev.number
-    return _unwrap_unsigned(f, v)
+    return decimal_bytes(v) if isinstance(v, Decimal) else _unwrap_unsigned(f, v)
 
 
 def from_python(msg, values: dict):

@@ -51,6 +51,14 @@ def table_changelog(spark: SparkSession, data_dir: str, topic: str, image: T.Str
                        "src_file", "src_pos", "kind_rank", "db", "tbl", "src_ts_ms")
 
 
+def product_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What happened to each product id, in upsert form: op, kind, id, name, price_cents and log order."""
+    changes = cdc.row_changes(_messages(spark, data_dir, PRODUCT_TOPIC), PRODUCT_IMAGE).select(
+        "op", "before", "after", "src_file", "src_pos", F.col("source.ts_ms").alias("src_ts_ms"))
+    return cdc.expand_changelog(changes, mode="upsert").select(
+        "op", "kind", "image.id", "image.name", "image.price_cents", "src_file", "src_pos", "kind_rank", "src_ts_ms")
+
+
 def product_changelog(spark: SparkSession, data_dir: str, mode: str = "changelog") -> DataFrame:
     return table_changelog(spark, data_dir, PRODUCT_TOPIC, PRODUCT_IMAGE, mode)
 

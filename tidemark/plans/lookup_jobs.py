@@ -38,7 +38,7 @@ def kv_final(spark: SparkSession, data_dir: str, db: int, by_field: bool = False
     return kv.final_entries(writes.select("key", "field", "value", "op", "seq"), entry)
 
 
-def _json_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def json_store(spark: SparkSession, data_dir: str) -> DataFrame:
     store = kv_final(spark, data_dir, 0)
     return store.select("key", json_profile("value", PROFILE_FIELDS).alias("profile"))
 
@@ -62,7 +62,7 @@ def impressions_enrich_kv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impressions with age and sex from the store's JSON profiles by user code, written to a
     table. The store's contents come from its write log, so this is a join; a store that
     answers requests is read with ``tidemark.operators.lookup.batched_fetch``."""
-    out = lookup(_impressions(spark, data_dir), _json_store(spark, data_dir), F.col("user_id"), "key")
+    out = lookup(_impressions(spark, data_dir), json_store(spark, data_dir), F.col("user_id"), "key")
     return written(spark, out.select("log_id", "user_id", "event_ts", F.col("profile.age").alias("age"),
                                      F.col("profile.sex").alias("sex")), "enriched-kv")
 
@@ -146,7 +146,7 @@ def lookup_refresh(spark: SparkSession, data_dir: str, ttl_seconds: int = 3600)
 
 def lookup_miss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily hits, misses and NULL keys of the JSON profile lookup."""
-    out = lookup(_impressions(spark, data_dir), _json_store(spark, data_dir), F.col("user_id"), "key")
+    out = lookup(_impressions(spark, data_dir), json_store(spark, data_dir), F.col("user_id"), "key")
     return out.groupBy(F.to_date("arrival_ts").alias("arrival_date")).agg(
         F.count("*").alias("lookups"),
         F.count("profile").alias("hits"),
