@@ -1,8 +1,9 @@
 """Values fetched by key from an outside store: batch sizes, retries and the final failure."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from tidemark.operators.lookup import _with_retries, batched_fetch
+from tidemark.operators.lookup import _with_retries, batched_fetch, lookup
 
 
 def test_keys_are_fetched_in_batches_of_at_most_thirty(spark):
@@ -36,3 +37,18 @@ def test_a_store_that_stays_away_fails_the_job(spark):
 
     with pytest.raises(Exception, match="store is away"):
         batched_fetch(spark.range(3).selectExpr("string(id) AS k"), "k", away, sleep=lambda s: None).collect()
+
+
+def test_null_keys_of_a_shuffled_lookup_do_not_meet_in_one_task(spark):
+    facts = spark.range(4000).selectExpr("id", "CASE WHEN id % 2 = 0 THEN string(id % 50) END AS k")
+    dim = spark.createDataFrame([(str(k), k) for k in range(0, 40)] + [(None, -1)], "key string, v int").hint("shuffle_hash")
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        out = lookup(facts, dim, F.col("k"), "key")
+        sizes = out.where("k IS NULL").groupBy(F.spark_partition_id()).count().collect()
+        assert max(r["count"] for r in sizes) < 1000 and sum(r["count"] for r in sizes) == 2000
+        assert out.where("v IS NOT NULL").count() == sum(1 for i in range(0, 4000, 2) if i % 50 < 40)
+        assert out.count() == 4000 and lookup(facts, dim, F.col("k"), "key", "inner").where("v < 0").count() == 0
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.cdc import DELETE, UPDATE_BEFORE, latest_by_key
-from tidemark.operators.lake import file_system, path_exists
+from tidemark.operators.lake import by_partition, file_system, path_exists
 
 ORDER = ("src_file", "src_pos", "kind_rank")
 
@@ -54,7 +54,7 @@ def append_versions(spark: SparkSession, changes: DataFrame, path: str) -> None:
     # A file without rows keeps the schema readable when there is no change at all.
     if not path_exists(spark, f"{path}/changes/version=-1/_SUCCESS"):
         changes.drop("version").limit(0).write.mode("overwrite").parquet(f"{path}/changes/version=-1")
-    (changes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (by_partition(changes, ["version"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("version").parquet(f"{path}/changes"))
     known = set(versions(spark, path))
     for version in _numbers(spark, f"{path}/changes"):

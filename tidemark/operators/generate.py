@@ -16,6 +16,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _TWO_53 = float(1 << 53)
 
@@ -210,9 +211,22 @@ def ids_to_rows(ids: DataFrame, fields: Sequence[Field], seed: int, with_row_id:
     return ids.select(*((["row_id"] if with_row_id else []) + cols))
 
 
+def picks(values: DataFrame, col: str, n: int, seed: int, name: str = "pick") -> DataFrame:
+    """``n`` uniform picks from the rows of one column, for vocabularies of any size: the values
+    are numbered in sorted order and joined to generated numbers."""
+    indexed = values.select(col).sort(col).rdd.zipWithIndex().map(lambda row: (row[1], row[0][0])).toDF(
+        T.StructType([T.StructField("_index", T.LongType()), T.StructField(name, values.schema[col].dataType)]))
+    size = indexed.count()
+    if not size:
+        raise SpecError("empty_vocabulary", "a choice needs at least one value")
+    numbers = generate(values.sparkSession, [Field("_index", "bigint", int_range(0, size - 1))], n, seed)
+    return numbers.join(indexed, "_index").select(name)
+
+
 def vocabulary(df: DataFrame, col: str, distinct: bool = True, max_size: int = 100_000) -> list:
-    """Values of one column as a generator vocabulary, sorted. The size is checked
-    first: a vocabulary is embedded in the plan, so it must stay small."""
+    """Values of a small, fixed column (such as region names) as a sorted vocabulary for ``choice``,
+    also inside collections. It becomes part of the plan, so its size is checked; ``picks`` takes
+    columns of any size."""
     v = df.select(col)
     if distinct:
         v = v.distinct()

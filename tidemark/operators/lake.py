@@ -50,6 +50,12 @@ def is_committed(spark: SparkSession, path: str, batch_id: int) -> bool:
     return path_exists(spark, f"{path}/_commits/{batch_id}")
 
 
+def by_partition(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows dealt out by their partition values before a partitioned write, so that a partition
+    gets few files. Adaptive execution splits partitions too large for one task."""
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
+
+
 def upsert(spark: SparkSession, changes: DataFrame, path: str, keys: Sequence[str],
            partition_by: Sequence[str] = (), order: Sequence[str] = ("src_file", "src_pos", "kind_rank"),
            batch_id: int = 0) -> bool:
@@ -82,7 +88,7 @@ def upsert(spark: SparkSession, changes: DataFrame, path: str, keys: Sequence[st
         merged = spark.read.schema(batch.schema).parquet(staging)
     else:
         merged = batch
-    writer = merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = by_partition(merged, parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     if parts:
         writer = writer.partitionBy(*parts)
     writer.parquet(data)
@@ -104,12 +110,12 @@ def append_distinct(spark: SparkSession, rows: DataFrame, path: str, partition_b
         stored = spark.read.parquet(path).select(*rows.columns)
         cond = [new[c].eqNullSafe(stored[c]) for c in rows.columns]
         new = new.join(stored, cond, "left_anti")
-    new.write.mode("append").partitionBy(*partition_by).parquet(path)
+    by_partition(new, partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
 def overwrite_partitions(batch: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions present in ``batch``; other partitions keep their rows."""
-    (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (by_partition(batch, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 

@@ -33,14 +33,19 @@ def lookup(facts: DataFrame, dim: DataFrame, fact_key: Column, dim_key: str, how
     """
     if how not in ("left", "inner"):
         raise ValueError("lookup joins are 'left' or 'inner'")
-    f = facts.withColumn("_lookup_key", fact_key)
-    d = dim.withColumnRenamed(dim_key, "_lookup_key")
-    on = ["_lookup_key"]
+    # NULL keys match nothing, but a shuffled join would still bring them all to one task. A second
+    # key spreads them: a hash of the row where the key is NULL, and 0 where it can match.
+    plain = [F.col(c) for c, kind in facts.dtypes if "map<" not in kind and "variant" not in kind]
+    f = facts.withColumn("_lookup_key", fact_key).withColumn(
+        "_spread", F.when(F.col("_lookup_key").isNull(), F.xxhash64(*plain)).otherwise(0))
+    d = dim.withColumnRenamed(dim_key, "_lookup_key").withColumn(
+        "_spread", F.when(F.col("_lookup_key").isNotNull(), F.lit(0).cast("long")))
+    on = ["_lookup_key", "_spread"]
     if salt_buckets > 1:
         f = f.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(salt_buckets)))
         d = d.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salt_buckets - 1).cast("long"))))
         on.append("_salt")
-    out = f.join(d, on, how).drop("_lookup_key")
+    out = f.join(d, on, how).drop("_lookup_key", "_spread")
     return out.drop("_salt") if salt_buckets > 1 else out
 
 

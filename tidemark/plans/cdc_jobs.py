@@ -162,11 +162,9 @@ def cdc_startup_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages kept under each startup mode: initial, earliest and a log position."""
     parsed = cdc.row_changes(_messages(spark, data_dir), KEY_IMAGE)
     base = parsed.select(*cdc.MESSAGE_ID, "db", "tbl", cdc.record_id().alias("id"), "op", "src_file", "src_pos")
-    parts = [msg.startup(base, "initial").withColumn("mode", F.lit("initial")),
-             msg.startup(base, "earliest").withColumn("mode", F.lit("earliest")),
-             msg.startup(base, "position", ("binlog.000150", 0)).withColumn("mode", F.lit("position"))]
-    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return out.select("mode", "topic", "kafka_partition", "kafka_offset", "db", "tbl", "id", "op",
+    modes = {"initial": None, "earliest": None, "position": ("binlog.000150", 0)}
+    seen = F.array_compact(F.array(*[F.when(msg.seen_from(m, at), F.lit(m)) for m, at in modes.items()]))
+    return base.select(F.explode(seen).alias("mode"), "topic", "kafka_partition", "kafka_offset", "db", "tbl", "id", "op",
                       "src_file", "src_pos")
 
 

@@ -15,8 +15,8 @@ from tidemark.streaming.jobs import generated_stream
 from tidemark.tables import read_table
 
 
-def _names(spark: SparkSession, data_dir: str, distinct: bool = True) -> list:
-    return g.vocabulary(read_table(spark, data_dir, "nation"), "n_name", distinct)
+def _names(spark: SparkSession, data_dir: str) -> list:
+    return g.vocabulary(read_table(spark, data_dir, "nation"), "n_name")
 
 
 def _regions(spark: SparkSession, data_dir: str) -> list:
@@ -84,7 +84,7 @@ def gen_range(spark: SparkSession, data_dir: str, n: int = 1_000_000, seed: int
 
 def gen_choice(spark: SparkSession, data_dir: str, n: int = 1_000_000, seed: int = 6) -> DataFrame:
     """Uniform picks from every nation row's name; a name listed twice is twice as likely."""
-    return g.generate(spark, [Field("pick", "string", g.choice(_names(spark, data_dir, distinct=False)))], n, seed)
+    return g.picks(read_table(spark, data_dir, "nation"), "n_name", n, seed)
 
 
 def gen_null_rate(spark: SparkSession, data_dir: str, n: int = 1_000_000, seed: int = 8) -> DataFrame:
@@ -171,7 +171,7 @@ def generated_probe_kv_lookup(spark: SparkSession, data_dir: str, n: int = 100_0
 
     In batch form ``event_time`` is each row's scheduled emission instant under
     the rate limit: the job start plus ``row_id / rows_per_second`` seconds.
-    The streaming form is ``tidemark.streaming.generated.rate_limited_rows``.
+    The streaming form is ``generated_probe_stream``.
     """
     rows = g.generate(spark, probe_fields(), n, seed, with_row_id=True)
     start = F.date_trunc("millisecond", F.current_timestamp())

@@ -44,11 +44,15 @@ def json_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impressions_enrich_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Left lookup of impressions on the relational member table by user code."""
+    """Left lookup of impressions on the relational member table by user code, written to a table."""
+    return written(spark, _with_relational_profile(spark, data_dir), "enriched-jdbc")
+
+
+def _with_relational_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     members = read_table(spark, data_dir, "member_dim").select(
         "user_code", F.col("age_band").alias("age"), "sex")
     out = lookup(_impressions(spark, data_dir), members, F.col("user_id"), "user_code", "left")
-    return written(spark, out.select("log_id", "event_ts", "user_id", "age", "sex"), "enriched-jdbc")
+    return out.select("log_id", "event_ts", "user_id", "age", "sex")
 
 
 def lookup_inner(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,7 +275,7 @@ def key_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jdbc_dimension_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The member table read as 8 ranges of its numeric key, open at both ends."""
+    """The member table in 8 ranges of its numeric key."""
     return read_in_key_ranges(read_table(spark, data_dir, "member_dim"), "row_id", 8)
 
 
@@ -295,7 +299,7 @@ def student_weighted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched impressions rendered as labelled lines, written as text files in parallel."""
-    rows = impressions_enrich_jdbc(spark, data_dir)
+    rows = _with_relational_profile(spark, data_dir)
     parts = [F.col("log_id").cast("string"), F.date_format("event_ts", "yyyy-MM-dd HH:mm:ss.SSSSSS"),
              F.col("user_id"), F.col("age"), F.col("sex")]
     line = F.concat(F.lit("joined> +I["), F.concat_ws(", ", *[F.coalesce(p, F.lit("null")) for p in parts]),

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def range_predicates(column: str, lower: int, upper: int, num_partitions: int) -> list[str]:
@@ -34,12 +33,5 @@ def read_jdbc_ranges(spark: SparkSession, url: str, table: str, column: str, num
 
 
 def read_in_key_ranges(table: DataFrame, column: str, num_partitions: int) -> DataFrame:
-    """The same range split applied to an exported copy of the table: each range is a
-    filter pushed to the scan, and together they return every row exactly once."""
-    bounds = table.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
-    lo, hi = (bounds["lo"] or 0), (bounds["hi"] or 0)
-    parts = [table.where(p) for p in range_predicates(column, lo, hi, num_partitions)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """An exported copy of the table, read once and dealt into partitions by ranges of its key."""
+    return table.repartitionByRange(num_partitions, column)
