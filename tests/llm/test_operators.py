@@ -109,7 +109,7 @@ def test_masks_cover_every_pair_within_radius():
         assert any(difference & m == 0 for m in masks)
 
 
-def test_repeated_passages(spark, odd_documents, no_documents):
+def test_repeated_passages(spark, odd_documents, no_documents, monkeypatch):
     docs = [(2**63 if i is None else i, i, t.encode()) for i, t in pairs(odd_documents)]
     first = {}
     for order, _, data in docs:
@@ -123,9 +123,11 @@ def test_repeated_passages(spark, odd_documents, no_documents):
                 gone[k:k + 50] = b"\1" * 50
         spans = len(re.findall(b"\1+", gone))
         expected[i, bytes(b for b, g in zip(data, gone) if not g), sum(gone), spans] += 1
-    rows = suffix_dedup.remove_repeated_passages(spark, odd_documents, keep_row=True).collect()
-    assert Counter((r.doc_id, bytes(r.kept), r.n_removed, len(r.spans)) for r in rows) == expected
-    assert all(r.text == bytes(r.kept).decode("utf-8", "ignore") for r in rows)
+    for large in (32 << 20, 200, 1):  # the smaller, the more anchors are settled string by string
+        monkeypatch.setattr(suffix_dedup, "LARGE_ANCHOR_BYTES", large)
+        rows = suffix_dedup.remove_repeated_passages(spark, odd_documents, keep_row=True).collect()
+        assert Counter((r.doc_id, bytes(r.kept), r.n_removed, len(r.spans)) for r in rows) == expected
+        assert all(r.text == bytes(r.kept).decode("utf-8", "ignore") for r in rows)
     assert suffix_dedup.remove_repeated_passages(spark, no_documents).count() == 0
 
 

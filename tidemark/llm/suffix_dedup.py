@@ -10,7 +10,9 @@ any string of ``length`` bytes meet under one anchor, in whatever documents they
    suffix array, sorted by induction, and its common prefixes show which strings repeat.
 3. The matched ranges of each document are joined and cut out.
 
-Segments that share their anchor with no other can't match and go no further.
+Segments that share their anchor with no other can't match and go no further. An anchor with
+too many segments for one task, such as a phrase that a third of all texts hold in different
+surroundings, is settled string by string instead, by an aggregate.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ from tidemark.session import ship_package
 GRAM = 20  # long enough that unrelated texts seldom share one
 SHARD_BYTES = 1 << 20
 SEGMENTS_AT_ONCE = 1 << 17
+LARGE_ANCHOR_BYTES = 32 << 20
 # ``place`` holds a segment's first start and, in its last bits, how many strings start in it.
 SEGMENT = ["anchor", "segment", "doc", "version", "place"]
 SEGMENT_SQL = "anchor long, segment long, doc long, version long, place long"
@@ -185,6 +188,19 @@ def _search_shards(length: int):
     return run
 
 
+def _repeats_by_string(parts: DataFrame, length: int) -> DataFrame:
+    """(doc, version, start, n) of strings that an earlier document holds, each string told by its
+    anchor and its own hash. The earliest document of a string is found by a partial aggregate, so
+    it doesn't matter how many texts share one."""
+    strings = parts.select("anchor", "doc", "version", "start", F.posexplode(F.transform(
+        F.sequence(F.lit(1), F.col("n").cast("int")), lambda i: F.xxhash64(F.substring(F.col("bytes"), i, F.lit(length)))
+    )).alias("place", "string"))
+    first = strings.groupBy("anchor", "string").agg(F.min("doc").alias("first"), F.max("doc").alias("last")) \
+        .where("first < last").drop("last")
+    return strings.join(first, ["anchor", "string"]).where("doc > first") \
+        .select("doc", "version", (F.col("start") + F.col("place")).alias("start"), F.lit(1).cast("long").alias("n"))
+
+
 def _cut_out(length: int):
     """Remove the bytes of each document that its ranges cover."""
     def run(batches):
@@ -250,9 +266,16 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, length: int =
     parts = long_enough.join(open_, ["doc", "version"]).select("doc", "version", F.inline(F.transform(
         "open", lambda s: F.struct(s.anchor.alias("anchor"), s.start.alias("start"), s.n.alias("n"), F.substring(
             F.col("data"), (s.start + 1).cast("int"), (s.n + length - 1).cast("int")).alias("bytes")))))
-    repeats = parts.select("anchor", "doc", "version", "start", "n", "bytes").repartition("anchor") \
+    large = write_table(spark, matched.where("anchor <> 0").groupBy("anchor").agg(F.sum(F.col("n") + length - 1).alias("size"))
+                        .where(F.col("size") > LARGE_ANCHOR_BYTES).select("anchor"), "large-anchors")
+    by_string = not large.isEmpty()
+    in_shards = parts.join(large, "anchor", "left_anti") if by_string else parts
+    repeats = in_shards.select("anchor", "doc", "version", "start", "n", "bytes").repartition("anchor") \
         .sortWithinPartitions("anchor").mapInArrow(_search_shards(length), "doc long, version long, start long, n long")
     repeats = write_table(spark, repeats, "repeats")
+    if by_string:
+        repeats = repeats.unionByName(write_table(
+            spark, _repeats_by_string(parts.join(large, "anchor", "left_semi"), length), "repeated-strings"))
 
     ranges = matched.where("anchor = 0").select("doc", "version", "start", "n").unionByName(repeats) \
         .groupBy("doc", "version").agg(F.collect_list("start").alias("starts"), F.collect_list("n").alias("counts"))
