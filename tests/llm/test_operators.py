@@ -123,7 +123,7 @@ def test_repeated_passages(spark, odd_documents, no_documents, monkeypatch):
                 gone[k:k + 50] = b"\1" * 50
         spans = len(re.findall(b"\1+", gone))
         expected[i, bytes(b for b, g in zip(data, gone) if not g), sum(gone), spans] += 1
-    for large in (32 << 20, 200, 1):  # the smaller, the more anchors are settled string by string
+    for large in (4 << 20, 200, 1):  # the smaller, the more anchors are settled string by string
         monkeypatch.setattr(suffix_dedup, "LARGE_ANCHOR_BYTES", large)
         rows = suffix_dedup.remove_repeated_passages(spark, odd_documents, keep_row=True).collect()
         assert Counter((r.doc_id, bytes(r.kept), r.n_removed, len(r.spans)) for r in rows) == expected

@@ -33,7 +33,7 @@ from tidemark.session import ship_package
 GRAM = 20  # long enough that unrelated texts seldom share one
 SHARD_BYTES = 1 << 20
 SEGMENTS_AT_ONCE = 1 << 17
-LARGE_ANCHOR_BYTES = 32 << 20
+LARGE_ANCHOR_BYTES = 4 << 20
 # ``place`` holds a segment's first start and, in its last bits, how many strings start in it.
 SEGMENT = ["anchor", "segment", "doc", "version", "place"]
 SEGMENT_SQL = "anchor long, segment long, doc long, version long, place long"
