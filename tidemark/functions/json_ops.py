@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,3 +50,44 @@ def parse_object(json: Column | str, schema: T.StructType) -> Column:
     parsed = F.from_json(_col(json), full, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
     is_object = parsed["_corrupt"].isNull() | F.json_object_keys(_col(json)).isNotNull()
     return F.when(parsed.isNotNull() & is_object, parsed.dropFields("_corrupt"))
+
+
+def canonical_object(json: Column | str) -> Column:
+    """A JSON object as text that is the same for equal objects: properties in order of name, numbers
+    by value, NULL properties left out, texts as they are. NULL if it is no object."""
+    def canonical(value: Column) -> Column:
+        text = F.to_json(value)
+        number = text.try_cast("decimal(38,15)")
+        return F.when(text.rlike("^-?[0-9]"), F.coalesce(number.cast("string"), text)).otherwise(text)
+    props = F.map_entries(F.from_json(_col(json), _VARIANT_MAP))
+    pairs = F.transform(props, lambda p: F.struct(p["key"].alias("name"), canonical(p["value"]).alias("value")))
+    present = F.filter(pairs, lambda p: p["value"] != "null")
+    return F.when(F.json_object_keys(_col(json)).isNotNull(), F.to_json(F.array_sort(present)))
+
+
+LOOSE_JSON = {option: "true" for option in (
+    "allowComments", "allowSingleQuotes", "allowUnquotedFieldNames", "allowUnquotedControlChars",
+    "allowBackslashEscapingAnyCharacter")}
+
+
+def parse_loose_object(json: Column | str, schema: T.StructType) -> Column:
+    """As ``parse_object``, but also for loosely written JSON: with comments, single quotes, bare
+    property names or raw control characters."""
+    texts = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields] + [T.StructField("_corrupt", T.StringType())])
+    parsed = F.from_json(_col(json), texts, {**LOOSE_JSON, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+    typed = F.struct(*(parsed[f.name].try_cast(f.dataType).alias(f.name) for f in schema.fields))
+    return F.when(parsed.isNotNull() & parsed["_corrupt"].isNull(), typed)
+
+
+def encode_with_empty(struct_col: Column, fields: list[str]) -> Column:
+    """``to_json`` of a struct with NULL fields written as empty text; NULL for a NULL struct."""
+    filled = F.struct(*(F.coalesce(struct_col[f].cast("variant"), F.parse_json(F.lit('""'))).alias(f) for f in fields))
+    return F.when(struct_col.isNotNull(), F.to_json(filled))
+
+
+def strict_documents(documents: DataFrame, column: str, schema: T.StructType) -> DataFrame:
+    """Loosely written JSON objects (comments, single quotes, bare names, raw control characters) read
+    into the fields of ``schema``, and as ``body`` again: strict JSON with NULLs as empty text. An
+    unreadable document gives NULLs."""
+    read = documents.select(F.explode(F.array(parse_loose_object(column, schema))).alias("d"))
+    return read.select("d.*", encode_with_empty(F.col("d"), schema.names).alias("body"))

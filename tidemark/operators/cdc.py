@@ -184,6 +184,22 @@ def latest_by_key(changelog: DataFrame, keys: Sequence[str],
     return changelog.groupBy(*keys).agg(latest.alias("_last")).select(*keys, "_last.*")
 
 
+def with_previous(changes: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Add ``previous``: the value of ``column`` in the key's previous change in log order.
+
+    It is looked for within one log file first, and then in the last change of the key's earlier
+    files, so no task holds the whole history of a key that changes all the time. ``column`` must
+    not be NULL (wrap it in a struct); ``previous`` is NULL for a key's first change.
+    """
+    in_file = Window.partitionBy(*keys, "src_file").orderBy("src_pos")
+    files = changes.groupBy(*keys, "src_file").agg(F.max_by(column, "src_pos").alias("_last"))
+    earlier = files.select(*[F.col(k).alias(f"_{k}") for k in (*keys, "src_file")],
+                           F.lag("_last").over(Window.partitionBy(*keys).orderBy("src_file")).alias("_earlier"))
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in (*keys, "src_file")]
+    return (changes.withColumn("_near", F.lag(column).over(in_file)).join(earlier, same)
+            .select(*changes.columns, F.coalesce("_near", "_earlier").alias("previous")))
+
+
 def materialize(changelog: DataFrame, keys: Sequence[str],
                 order: Sequence[str] = ("src_file", "src_pos", "kind_rank")) -> DataFrame:
     """The current table a keyed changelog stands for: last change per key wins,

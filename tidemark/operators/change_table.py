@@ -67,6 +67,11 @@ def changes_of(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/changes").withColumn("version", F.col("version").cast("long"))
 
 
+def base(spark: SparkSession, path: str, version: int) -> DataFrame:
+    """The base that a compaction of ``version`` wrote, delete markers included."""
+    return spark.read.parquet(f"{path}/bases/version={version}")
+
+
 def latest(spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str] = ORDER,
            upto: int | None = None) -> DataFrame:
     """The last change row per key, delete markers included, after version ``upto`` (or the newest):

@@ -29,7 +29,7 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "change_events")
 
 
-def _messages(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
+def first_landed_messages(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
     """One row per message (its first landing), optionally of one topic. Jobs that
     treat redelivered copies as one message parse this instead of the raw log."""
     log = _log(spark, data_dir)
@@ -43,7 +43,7 @@ def table_changelog(spark: SparkSession, data_dir: str, topic: str, image: T.Str
                     mode: str = "changelog") -> DataFrame:
     """Typed changelog of one captured table: ``kind``, the image's columns, ``src_file``,
     ``src_pos``, ``kind_rank`` and source metadata, one expansion per message."""
-    changes = (cdc.row_changes(_messages(spark, data_dir, topic), image)
+    changes = (cdc.row_changes(first_landed_messages(spark, data_dir, topic), image)
                .select("op", "before", "after", "src_file", "src_pos", "db", "tbl",
                        F.col("source.ts_ms").alias("src_ts_ms")))
     rows = cdc.expand_changelog(changes, mode=mode)
@@ -53,7 +53,7 @@ def table_changelog(spark: SparkSession, data_dir: str, topic: str, image: T.Str
 
 def product_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What happened to each product id, in upsert form: op, kind, id, name, price_cents and log order."""
-    changes = cdc.row_changes(_messages(spark, data_dir, PRODUCT_TOPIC), PRODUCT_IMAGE).select(
+    changes = cdc.row_changes(first_landed_messages(spark, data_dir, PRODUCT_TOPIC), PRODUCT_IMAGE).select(
         "op", "before", "after", "src_file", "src_pos", F.col("source.ts_ms").alias("src_ts_ms"))
     return cdc.expand_changelog(changes, mode="upsert").select(
         "op", "kind", "image.id", "image.name", "image.price_cents", "src_file", "src_pos", "kind_rank", "src_ts_ms")
@@ -65,7 +65,7 @@ def product_changelog(spark: SparkSession, data_dir: str, mode: str = "changelog
 
 def current_table(spark: SparkSession, data_dir: str, topic: str, image: T.StructType) -> DataFrame:
     """Current rows of one captured table keyed by ``id``: the last change per id in log order."""
-    changes = (cdc.row_changes(_messages(spark, data_dir, topic), image)
+    changes = (cdc.row_changes(first_landed_messages(spark, data_dir, topic), image)
                .select("op", "before", "after", "src_file", "src_pos", "db", "tbl",
                        F.col("source.ts_ms").alias("src_ts_ms")))
     rows = cdc.expand_changelog(changes)
@@ -87,7 +87,7 @@ def changelog_from_file(spark: SparkSession, data_dir: str) -> DataFrame:
     changelog table; unusable messages of the topic go to a quarantine table beside
     it instead of failing the job. One parse and one write job feed both tables."""
     work = new_work_dir(spark, "product-changelog")
-    parsed = cdc.parse_envelopes(_messages(spark, data_dir, PRODUCT_TOPIC), PRODUCT_IMAGE)
+    parsed = cdc.parse_envelopes(first_landed_messages(spark, data_dir, PRODUCT_TOPIC), PRODUCT_IMAGE)
     cdc.changelog_and_quarantine(parsed).write.partitionBy("sink").parquet(work)
     stored = spark.read.parquet(work)
     # The quarantine rows stay in sink=quarantine; the job returns the changelog.
@@ -97,7 +97,7 @@ def changelog_from_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row-change message as typed envelope columns, one row per message."""
-    parsed = cdc.row_changes(_messages(spark, data_dir), KEY_IMAGE)
+    parsed = cdc.row_changes(first_landed_messages(spark, data_dir), KEY_IMAGE)
     out = parsed.select(
         "topic", "kafka_partition", "kafka_offset", "op", "db", "tbl",
         F.when(F.col("after").isNotNull(), F.col("after.id")).otherwise(F.col("before.id")).alias("record_id"),
@@ -109,7 +109,7 @@ def cdc_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_to_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changelog rows of all captured tables, with the image's id and change time."""
-    changes = (cdc.row_changes(_messages(spark, data_dir), KEY_IMAGE)
+    changes = (cdc.row_changes(first_landed_messages(spark, data_dir), KEY_IMAGE)
                .select(*cdc.MESSAGE_ID, "op", "before", "after", "db", "tbl", "src_file", "src_pos"))
     rows = cdc.expand_changelog(changes)
     image_ms = F.when(F.col("tbl") == "purchase", F.col("image.created_ms")).otherwise(F.col("image.updated_ms"))
@@ -137,7 +137,7 @@ def changelog_to_retract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Operation name, data image as JSON and database/table names from the topic."""
-    parsed = cdc.row_changes(_messages(spark, data_dir))
+    parsed = cdc.row_changes(first_landed_messages(spark, data_dir))
     db, tb = cdc.topic_parts()
     data = F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after"))
     out = parsed.select("topic", "kafka_partition", "kafka_offset", cdc.flatten_operation().alias("operation"),
@@ -148,7 +148,7 @@ def cdc_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 def cdc_tagged_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Envelopes of the crm database with dbName and tableName written into both images."""
     db, _ = cdc.topic_parts()
-    parsed = cdc.row_changes(_messages(spark, data_dir).where(db == "crm"))
+    parsed = cdc.row_changes(first_landed_messages(spark, data_dir).where(db == "crm"))
     rid = F.when(F.col("after").isNotNull(), F.get_json_object("after", "$.id")) \
         .otherwise(F.get_json_object("before", "$.id")).cast("bigint")
     out = parsed.select(
@@ -160,7 +160,7 @@ def cdc_tagged_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_startup_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages kept under each startup mode: initial, earliest and a log position."""
-    parsed = cdc.row_changes(_messages(spark, data_dir), KEY_IMAGE)
+    parsed = cdc.row_changes(first_landed_messages(spark, data_dir), KEY_IMAGE)
     base = parsed.select(*cdc.MESSAGE_ID, "db", "tbl", cdc.record_id().alias("id"), "op", "src_file", "src_pos")
     modes = {"initial": None, "earliest": None, "position": ("binlog.000150", 0)}
     seen = F.array_compact(F.array(*[F.when(msg.seen_from(m, at), F.lit(m)) for m, at in modes.items()]))
@@ -175,7 +175,7 @@ def cdc_table_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route non-delete changes by lower-case ``db_table`` to named outputs, the rest to 'side'."""
-    parsed = cdc.row_changes(_messages(spark, data_dir), KEY_IMAGE).where(F.col("op") != "d")
+    parsed = cdc.row_changes(first_landed_messages(spark, data_dir), KEY_IMAGE).where(F.col("op") != "d")
     db, tb = cdc.topic_parts()
     routed = msg.route(parsed.withColumn("dbName", db).withColumn("tbName", tb), "dbName", "tbName",
                        {"shop_product": "product", "crm_member": "member"}, default="side")
@@ -186,7 +186,7 @@ def cdc_route(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema-change events of the log, kept apart from data events."""
-    parsed = cdc.parse_envelopes(_messages(spark, data_dir)).where(cdc.is_ddl_event())
+    parsed = cdc.parse_envelopes(first_landed_messages(spark, data_dir)).where(cdc.is_ddl_event())
     out = parsed.select(*cdc.MESSAGE_ID, F.col("database_name").alias("database"),
                         F.col("source.table").alias("tbl"), "ddl", F.col("source.file").alias("src_file"),
                         F.col("source.pos").alias("src_pos"), F.col("source.ts_ms").alias("src_ts_ms"))
@@ -215,7 +215,7 @@ def topic_offset_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fn_local_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each change's operation instant, and its wall time in Asia/Shanghai."""
-    parsed = cdc.row_changes(_messages(spark, data_dir), KEY_IMAGE)
+    parsed = cdc.row_changes(first_landed_messages(spark, data_dir), KEY_IMAGE)
     op_ts = F.timestamp_millis(F.col("source.ts_ms"))
     out = parsed.select(*cdc.MESSAGE_ID, op_ts.alias("op_ts"), wall_time(op_ts, "Asia/Shanghai").alias("op_local"))
     return out
@@ -223,7 +223,7 @@ def fn_local_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_latency_by_table_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capture lag per table and hour: count, approximate median and 99th percentile, maximum."""
-    parsed = cdc.row_changes(_messages(spark, data_dir), KEY_IMAGE).where(F.col("op") != "r")
+    parsed = cdc.row_changes(first_landed_messages(spark, data_dir), KEY_IMAGE).where(F.col("op") != "r")
     lag = F.unix_millis("ingest_ts") - F.col("source.ts_ms")
     rows = parsed.select("db", "tbl", utc_hour(F.timestamp_millis("source.ts_ms")).alias("hour"),
                          lag.alias("lag_ms"))
