@@ -20,7 +20,8 @@ from tidemark.tables import read_table
 
 
 def with_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in no language: those without a letter."""
+    """Drop documents in no language: those without a letter. The others stay, whether or not
+    there are labels to tell their languages by."""
     docs = stored(spark, docs)
     return without_rows(spark, docs, identify_languages(spark, docs).where(F.col("lang_pred") == UNKNOWN))
 

@@ -25,8 +25,9 @@ def fit_languages(docs: DataFrame, docs_per_language: int = 400, windows_per_doc
                   text_col: str = "text", lang_col: str = "lang", seed: int = 0) -> ByteNetwork | None:
     """Train on about ``docs_per_language`` labelled documents of each language, the bound of
     what reaches the driver, and ``windows_per_doc`` windows drawn from each. The documents
-    are picked by a hash of their ids. No labelled text gives no network."""
-    labelled = docs.where(F.col(lang_col).isNotNull() & ~held_out(id_col) & F.col(text_col).rlike("\\p{L}"))
+    are picked by a hash of their ids. The label "und" names no language and counts as none.
+    No labelled text gives no network."""
+    labelled = docs.where((F.col(lang_col) != UNKNOWN) & ~held_out(id_col) & F.col(text_col).rlike("\\p{L}"))
     counts = {r[0]: r[1] for r in labelled.groupBy(lang_col).count().collect()}  # one row per language
     if not counts:
         return None
@@ -60,8 +61,9 @@ def identify_languages(spark: SparkSession, docs: DataFrame, network: ByteNetwor
 
     Returns one row per document: row_key, doc_id, held_out, lang_pred, score (the mean
     probability over the text's windows). A null text, or one without a letter, is "und"
-    with score 0, and so is every text if nothing was labelled. Null ids and labels are
-    allowed; repeated rows are predicted each; other columns are ignored.
+    with score 0, and only such a text is. If there was nothing to learn from, the other texts
+    have a null lang_pred and score. Null ids and labels are allowed; repeated rows are
+    predicted each; other columns are ignored.
     """
     ship_package(spark)
     docs = stored(spark, docs)
@@ -72,8 +74,8 @@ def identify_languages(spark: SparkSession, docs: DataFrame, network: ByteNetwor
             langs, scores = [], []
             for text, known in zip(batch.column(0), batch.column(1).to_pylist()):
                 if not known or network is None:
-                    langs.append(UNKNOWN)
-                    scores.append(0.0)
+                    langs.append(None if known else UNKNOWN)
+                    scores.append(None if known else 0.0)
                     continue
                 data = text.as_py().encode("utf-8", "surrogatepass")
                 windows = windows_of(data)
@@ -83,7 +85,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, network: ByteNetwor
                             for a in range(0, len(windows), WINDOWS_AT_ONCE)) / sizes.sum()
                 langs.append(network.classes[int(total.argmax())])
                 scores.append(min(1.0, float(total.max())))
-            yield pa.RecordBatch.from_arrays([*batch.columns[2:], pa.array(langs, pa.string()), pa.array(scores)],
+            yield pa.RecordBatch.from_arrays([*batch.columns[2:], pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
                                              names=["row_key", "doc_id", "held_out", "lang_pred", "score"])
 
     return docs.select(
