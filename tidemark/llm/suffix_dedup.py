@@ -45,7 +45,7 @@ def _segments(data: bytes, length: int) -> Iterator[tuple[np.ndarray, list[int],
     import xxhash
     for begin in range(0, len(data) - length + 1, STARTS_AT_ONCE):
         part = data[begin:begin + STARTS_AT_ONCE + length - 1]
-        anchors = smallest_hashes(part, length, GRAM)
+        anchors = np.maximum(smallest_hashes(part, length, GRAM), np.uint64(1))  # 0, as of a run of NULs, marks settled rows
         starts = np.concatenate([[0], np.flatnonzero(anchors[1:] != anchors[:-1]) + 1])
         ends = np.append(starts[1:], len(anchors))
         hashes = [xxhash.xxh3_64_intdigest(part[a:b]) for a, b in zip(starts.tolist(), (ends + length - 1).tolist())]
