@@ -17,7 +17,7 @@ from tidemark.llm.language_id import identify_languages
 from tidemark.llm.license_scan import find_licenses
 from tidemark.llm.packing import pack_documents
 from tidemark.llm.pieces import Normalizer, encode_pieces
-from tidemark.llm.sharding import minimax_cuts, shard_documents
+from tidemark.llm.sharding import even_cuts, minimax_cuts, shard_documents
 from tidemark.llm.suffix_array import suffix_array
 from tidemark.llm.token_files import read_token_files, write_token_files
 from tidemark.llm.topk import top_inner_products
@@ -62,6 +62,23 @@ def test_minimax_cuts_are_smallest():
         assert max(sizes[a:b].sum() for a, b in zip(cuts, [*cuts[1:], len(sizes)])) == best(0, shards)
 
 
+def test_even_cuts_keep_the_smallest_capacity_and_use_every_shard():
+    draw = np.random.default_rng(6)
+    for _ in range(300):
+        sizes, shards = draw.integers(1, 30, draw.integers(1, 40)), int(draw.integers(1, 9))
+        largest = [max(sizes[a:b].sum() for a, b in zip(cuts, [*cuts[1:], len(sizes)]))
+                   for cuts in (even_cuts(sizes, shards), minimax_cuts(sizes, shards))]
+        assert largest[0] == largest[1]
+        assert len(set(even_cuts(sizes, shards))) == min(shards, len(sizes))
+
+
+def test_one_hot_text_leaves_the_other_shards_even(spark):
+    docs = spark.range(6000).selectExpr("id AS doc_id", "IF(id % 3 = 0, repeat('copy ', 20), rpad(id, 100, ' text')) AS text")
+    sizes = sorted(r[1] for r in shard_documents(spark, docs, 40).groupBy("shard").agg(F.sum("size")).collect())
+    assert len(sizes) == 40 and sizes[-1] < 2100 * 116
+    assert sizes[-2] < 1.1 * sizes[0]
+
+
 def test_exact_duplicates(spark, odd_documents, no_documents):
     groups = defaultdict(list)
     for i, t in pairs(odd_documents):
