@@ -14,7 +14,8 @@ from tokenizers import Tokenizer
 
 from tidemark.llm import exact_dedup, simhash, suffix_dedup
 from tidemark.llm.language_id import identify_languages
-from tidemark.llm.license_scan import find_licenses
+from tidemark.llm.license_scan import NoticeIndex, _findings, find_licenses
+from tidemark.llm.license_texts import NOTICES
 from tidemark.llm.packing import pack_documents
 from tidemark.llm.pieces import Normalizer, encode_pieces
 from tidemark.llm.sharding import even_cuts, minimax_cuts, shard_documents
@@ -234,6 +235,26 @@ def test_license_notices(spark, odd_documents, no_documents):
     assert find_licenses(spark, odd_documents).count() == find_licenses(spark, no_documents).count() == 0
 
 
+def test_close_licenses_are_told_apart():
+    index = NoticeIndex(NOTICES)
+
+    def names(text):
+        return [index.names[k] for k, _ in _findings(text, index, 0.8)]
+    for name, text in NOTICES:
+        assert names(f"some words before. {text} And some after.") == [name], text
+    gnu = "it under the terms of the GNU {} Public License as published by\n * the Free Software Foundation; either version " \
+        "{} of the License, or\n * (at your option) any later version."
+    for text, expected in {
+            "Licensed under CC BY 4.0.": ["CC-BY-4.0"], "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
+            "Licensed under CC BY-SA 3.0.": ["CC-BY-SA-3.0"], "Licensed under CC BY 7.0.": [],
+            "Released under the XYZ License.": [], "Licensed under the Apache License, Version 1.0.": [],
+            "This program is free software; you can redistribute it and/or modify\n * " + gnu.format("General", 2): ["GPL-2.0"],
+            "This library is free software; you can redistribute it and/or modify\n * " + gnu.format("Lesser General", 2.1): ["LGPL-2.1"],
+            "This program is free software: you can redistribute it and/or modify\n * " + gnu.format("Affero General", 3): ["AGPL-3.0"],
+    }.items():
+        assert names(text) == expected, text
+
+
 def test_top_products(spark):
     draw = np.random.default_rng(4)
     rows = [(k, v) for k, v in enumerate(draw.normal(size=(700, 6)).round(1).tolist())]
