@@ -1,16 +1,15 @@
 """Byte-pair encoding with the tokenizers library, at the speed of a word lookup.
 
-The library encodes each distinct word once per task; texts are then joined from
+The library encodes each distinct word about once per worker process; texts are then joined from
 the stored ids. Texts are cut only where no token of a byte-level vocabulary can cross.
 """
 
 from __future__ import annotations
 
-import contextlib
 import functools
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 
@@ -23,21 +22,53 @@ WORD = re.compile(rf" ?[{LETTERS}]+")
 # Byte-level vocabularies write visible bytes as themselves and the others as characters from 256 on.
 SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_SIGNS = {b: 256 + k for k, b in enumerate(sorted({*range(256)} - {*SHOWN}))}
+BYTES_OF_SIGNS = {sign: b for b, sign in BYTE_SIGNS.items()}
+
+
+def word_merger(model: dict) -> Callable[[str], list[int]] | None:
+    """A function from one word to its ids, several times as fast as the tokenizers library.
+
+    It merges the pair with the smallest id first, which is the order of the vocabulary's own
+    merges where ids were given in that order; elsewhere there is no such function. The end of
+    a word, if the vocabulary marks it, is written as a NUL character, which no word has.
+    """
+    import tiktoken
+    end, vocab = model.get("end_of_word_suffix") or "", model["vocab"]
+    merged = [vocab["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+    if any(a >= b for a, b in zip(merged, merged[1:])):
+        return None
+    units = {i for token, i in vocab.items() if len(token.removesuffix(end) or token) == 1}
+    ranks = {(token.removesuffix(end) + "\0" if end and token.endswith(end) else token): vocab[token]
+             for token in vocab if vocab[token] in units or merged[0] <= vocab[token] <= merged[-1]}
+    if max(units) > merged[0]:
+        return None
+    ranks = {token.translate(BYTES_OF_SIGNS).encode("latin-1"): i for token, i in ranks.items()}
+    words = tiktoken.Encoding("words", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
+    return lambda word: words.encode_ordinary(word + "\0" if end else word)
 
 
 class WordIds(dict):
-    """Ids of pieces of text, as little-endian unsigned 32-bit integers; forgets all when full."""
+    """Ids of pieces of text, as little-endian unsigned 32-bit integers, in at most ``max_bytes``
+    of memory: once half of it is full, pieces not used since the last such time are forgotten."""
 
-    def __init__(self, encode, max_pieces: int = 600_000, max_length: int = 48):
+    ENTRY_BYTES = 200  # what Python needs for an entry besides its characters and ids
+
+    def __init__(self, encode, max_bytes: int = 64 << 20, max_length: int = 48):
         super().__init__()
-        self.encode, self.max_pieces, self.max_length = encode, max_pieces, max_length
+        self.encode, self.max_bytes, self.max_length = encode, max_bytes, max_length
+        self.older: dict[str, bytes] = {}
+        self.bytes = 0
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.encode(piece), "<u4").tobytes()
+        ids = self.older.get(piece)
+        if ids is None:
+            ids = np.array(self.encode(piece), "<u4").tobytes()
         if len(piece) <= self.max_length:
-            if len(self) >= self.max_pieces:
-                self.clear()
             self[piece] = ids
+            self.bytes += self.ENTRY_BYTES + len(piece) + len(ids)
+            if self.bytes > self.max_bytes // 2:
+                self.older, self.bytes = dict(self), 0
+                self.clear()
         return ids
 
 
@@ -54,11 +85,14 @@ class TextEncoder:
         # Runs of white space, apostrophes, special tokens and other scripts are not cut at words.
         special = [re.escape(t["content"]) for t in config["added_tokens"]]
         self.not_by_word = re.compile("|".join([rf"[^\x00-\x7f{LETTERS}]", r"\s\s", "'", *special]))
+        self.merge_word = word_merger(config["model"])
         self.ids = WordIds(self._encode)
 
     def _encode(self, piece: str) -> list[int]:
         if WORD.fullmatch(piece):  # such a word is one unit of the model, which needs no further splitting
             word = piece.strip(" ").lower() if self.lower else piece
+            if self.merge_word:
+                return self.merge_word(word)
             return [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(BYTE_SIGNS))]
         return self.tokenizer.encode(piece, add_special_tokens=False).ids
 
@@ -68,21 +102,11 @@ class TextEncoder:
 
 
 @functools.lru_cache(maxsize=1)
-def _loaded(tokenizer_json: bytes) -> TextEncoder:
+def text_encoder(tokenizer_json: bytes) -> TextEncoder:
+    """The encoder of a worker process: the tokenizer and the ids of frequent words stay from task to task."""
     return TextEncoder(tokenizer_json)
 
 
-@contextlib.contextmanager
-def text_encoder(tokenizer_json: bytes) -> Iterator[TextEncoder]:
-    """The encoder for one task. The tokenizer stays loaded in the worker; the word ids go,
-    so that later steps in the same worker have their memory."""
-    encoder = _loaded(tokenizer_json)
-    try:
-        yield encoder
-    finally:
-        encoder.ids.clear()
-
-
 def read_model(path: str) -> bytes:
     """A tokenizer file, read once where the job is started; tasks get its bytes."""
     with open(path, "rb") as f:

@@ -120,10 +120,10 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer_path: str, en
 
     def encode_and_pack(batches):
         def pieces():
-            with text_encoder(model.value) as encode:
-                for doc_id, text in texts(batches):
-                    ids = encode(text) + end
-                    yield Piece(doc_id, 0, len(ids) // ID_BYTES, ids)
+            encode = text_encoder(model.value)
+            for doc_id, text in texts(batches):
+                ids = encode(text) + end
+                yield Piece(doc_id, 0, len(ids) // ID_BYTES, ids)
         return _pack(pieces(), length, max_open, 0)
 
     def repack(round_no):

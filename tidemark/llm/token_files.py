@@ -63,7 +63,8 @@ def write_token_files(spark: SparkSession, docs: DataFrame, folder: str, tokeniz
         fs, root = open_folder(folder)
         fs.create_dir(root, recursive=True)
         name, docs_, ends = f"tokens-{uuid.uuid4().hex}", [], [0]
-        with text_encoder(model.value) as encode, fs.open_output_stream(f"{root}/{name}.ids") as out:
+        encode = text_encoder(model.value)
+        with fs.open_output_stream(f"{root}/{name}.ids") as out:
             for doc_id, text in texts(batches):
                 ids = np.append(np.frombuffer(encode(text), "<u4"), end_id).astype(dtype)
                 out.write(ids.tobytes())
