@@ -1,7 +1,8 @@
-"""Byte-pair encoding with the tokenizers library, at the speed of a word lookup.
+"""Byte-pair encoding exactly as the tokenizers library does it, several times as fast.
 
-The library encodes each distinct word about once per worker process; texts are then joined from
-the stored ids. Texts are cut only where no token of a byte-level vocabulary can cross.
+Plain texts go through a faster merger over the same vocabulary. Texts with other scripts,
+control characters or special tokens are cut where no token can cross, and the library
+encodes the pieces; the ids of frequent pieces are kept.
 """
 
 from __future__ import annotations
@@ -14,40 +15,21 @@ from collections.abc import Callable
 import numpy as np
 
 LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ɏ"  # all but one whose lower case has two characters
-# Words with the blank before them, and what stands between words.
-WORDS = re.compile(rf" ?[{LETTERS}]+|[^{LETTERS}]+?(?= ?[{LETTERS}]|\Z)")
 # In any text, a single blank or line end between two visible characters begins a new token.
 VISIBLE = re.compile(r"(?<=\S)(?=[ \n]\S)")
-WORD = re.compile(rf" ?[{LETTERS}]+")
 # Byte-level vocabularies write visible bytes as themselves and the others as characters from 256 on.
 SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
-BYTE_SIGNS = {b: 256 + k for k, b in enumerate(sorted({*range(256)} - {*SHOWN}))}
-BYTES_OF_SIGNS = {sign: b for b, sign in BYTE_SIGNS.items()}
+BYTES_OF_SIGNS = {256 + k: b for k, b in enumerate(sorted({*range(256)} - {*SHOWN}))}
+# How byte-level vocabularies split a text into words: with the blank before each word, or, where the
+# end of a word is marked, without white space.
+WITH_BLANKS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+WITHOUT_BLANKS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+BLANK, LETTER, DIGIT, OTHER = range(4)
+KINDS = np.array([BLANK if c in "\t\n\r " else DIGIT if c in "0123456789" else LETTER if re.match(f"[{LETTERS}]", c)
+                  else OTHER for c in map(chr, range(0x250))], np.uint8)
 
 
-def word_merger(model: dict) -> Callable[[str], list[int]] | None:
-    """A function from one word to its ids, several times as fast as the tokenizers library.
-
-    It merges the pair with the smallest id first, which is the order of the vocabulary's own
-    merges where ids were given in that order; elsewhere there is no such function. The end of
-    a word, if the vocabulary marks it, is written as a NUL character, which no word has.
-    """
-    import tiktoken
-    end, vocab = model.get("end_of_word_suffix") or "", model["vocab"]
-    merged = [vocab["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
-    if any(a >= b for a, b in zip(merged, merged[1:])):
-        return None
-    units = {i for token, i in vocab.items() if len(token.removesuffix(end) or token) == 1}
-    ranks = {(token.removesuffix(end) + "\0" if end and token.endswith(end) else token): vocab[token]
-             for token in vocab if vocab[token] in units or merged[0] <= vocab[token] <= merged[-1]}
-    if max(units) > merged[0]:
-        return None
-    ranks = {token.translate(BYTES_OF_SIGNS).encode("latin-1"): i for token, i in ranks.items()}
-    words = tiktoken.Encoding("words", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
-    return lambda word: words.encode_ordinary(word + "\0" if end else word)
-
-
-class WordIds(dict):
+class PieceIds(dict):
     """Ids of pieces of text, as little-endian unsigned 32-bit integers, in at most ``max_bytes``
     of memory: once half of it is full, pieces not used since the last such time are forgotten."""
 
@@ -72,38 +54,67 @@ class WordIds(dict):
         return ids
 
 
+def mark_word_ends(text: str) -> str:
+    """The words of a lower-cased plain text, each followed by a NUL character, without white space."""
+    codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    kinds = KINDS[codes]
+    ends = (kinds != BLANK) & ((kinds == DIGIT) | (kinds != np.append(kinds[1:], BLANK)))
+    copies = (kinds != BLANK) + ends.astype(np.int64)
+    marked = np.repeat(codes, copies)
+    marked[(np.cumsum(copies) - 1)[ends]] = 0
+    return marked.tobytes().decode("utf-32-le")
+
+
+def plain_text_encoder(config: dict) -> Callable[[str], bytes] | None:
+    """A fast encoder of plain texts, or None if the vocabulary isn't of a known form.
+
+    It always merges the pair with the smallest id first. That is the order of the vocabulary's
+    merges where ids were given in that order.
+    """
+    import tiktoken
+    model, splitter, vocab = config["model"], config["pre_tokenizer"], config["model"]["vocab"]
+    end = model.get("end_of_word_suffix") or ""
+    merged = [vocab["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+    units = [i for token, i in vocab.items() if len(token.removesuffix(end) or token) == 1]
+    known = (splitter["pretokenizers"][0]["pattern"] == {"Regex": WITHOUT_BLANKS} if end and "pretokenizers" in splitter
+             else not end and splitter.get("use_regex") and not splitter["add_prefix_space"])
+    if not known or any(a >= b for a, b in zip([max(units), *merged], merged)):
+        return None
+    ranks, used = {}, {*units, *merged}
+    for token, i in vocab.items():
+        if i in used:
+            stem = token.removesuffix(end) if end else token
+            ranks[stem.translate(BYTES_OF_SIGNS).encode("latin-1") + b"\0" * (stem != token)] = i
+    merger = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00" if end else WITH_BLANKS, mergeable_ranks=ranks,
+                               special_tokens={})
+    if end:
+        return lambda text: merger.encode_to_numpy(mark_word_ends(text.lower())).astype("<u4").tobytes()
+    return lambda text: merger.encode_to_numpy(text).astype("<u4").tobytes()
+
+
 class TextEncoder:
     """Encodes whole texts exactly as ``Tokenizer.encode(text, add_special_tokens=False)`` does,
-    for byte-level vocabularies that split words from all else."""
+    for byte-level vocabularies; ids come as little-endian unsigned 32-bit integers."""
 
     def __init__(self, tokenizer_json: bytes):
         from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_str(tokenizer_json.decode())
-        self.model = self.tokenizer.model
+        tokenizer = Tokenizer.from_str(tokenizer_json.decode())
         config = json.loads(tokenizer_json)
-        self.lower = "Lowercase" in json.dumps(config["normalizer"])
-        # Runs of white space, apostrophes, special tokens and other scripts are not cut at words.
         special = [re.escape(t["content"]) for t in config["added_tokens"]]
-        self.not_by_word = re.compile("|".join([rf"[^\x00-\x7f{LETTERS}]", r"\s\s", "'", *special]))
-        self.merge_word = word_merger(config["model"])
-        self.ids = WordIds(self._encode)
-
-    def _encode(self, piece: str) -> list[int]:
-        if WORD.fullmatch(piece):  # such a word is one unit of the model, which needs no further splitting
-            word = piece.strip(" ").lower() if self.lower else piece
-            if self.merge_word:
-                return self.merge_word(word)
-            return [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(BYTE_SIGNS))]
-        return self.tokenizer.encode(piece, add_special_tokens=False).ids
+        self.not_plain = re.compile("|".join([rf"[^\t\n\r\x20-\x7e{LETTERS}]", *special]
+                                             + ["'"] * bool(config["model"].get("end_of_word_suffix"))))
+        self.encode_plain = plain_text_encoder(config)
+        self.ids = PieceIds(lambda piece: tokenizer.encode(piece, add_special_tokens=False).ids)
 
     def __call__(self, text: str) -> bytes:
-        pieces = VISIBLE.split(text) if self.not_by_word.search(text) else WORDS.findall(text)
-        return b"".join(map(self.ids.__getitem__, pieces))
+        if self.encode_plain and not self.not_plain.search(text):
+            return self.encode_plain(text)
+        return b"".join(map(self.ids.__getitem__, VISIBLE.split(text)))
 
 
 @functools.lru_cache(maxsize=1)
 def text_encoder(tokenizer_json: bytes) -> TextEncoder:
-    """The encoder of a worker process: the tokenizer and the ids of frequent words stay from task to task."""
+    """The encoder of a worker process: the vocabulary and the ids of frequent pieces stay from task to task."""
     return TextEncoder(tokenizer_json)
 
 
