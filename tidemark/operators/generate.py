@@ -16,7 +16,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from tidemark.operators.numbering import numbered
 
 _TWO_53 = float(1 << 53)
 
@@ -214,12 +215,12 @@ def ids_to_rows(ids: DataFrame, fields: Sequence[Field], seed: int, with_row_id:
 def picks(values: DataFrame, col: str, n: int, seed: int, name: str = "pick") -> DataFrame:
     """``n`` uniform picks from the rows of one column, for vocabularies of any size: the values
     are numbered in sorted order and joined to generated numbers."""
-    indexed = values.select(col).sort(col).rdd.zipWithIndex().map(lambda row: (row[1], row[0][0])).toDF(
-        T.StructType([T.StructField("_index", T.LongType()), T.StructField(name, values.schema[col].dataType)]))
+    spark = values.sparkSession
+    indexed = numbered(spark, values.select(F.col(col).alias(name)), [name], "_index")
     size = indexed.count()
     if not size:
         raise SpecError("empty_vocabulary", "a choice needs at least one value")
-    numbers = generate(values.sparkSession, [Field("_index", "bigint", int_range(0, size - 1))], n, seed)
+    numbers = generate(spark, [Field("_index", "bigint", int_range(0, size - 1))], n, seed)
     return numbers.join(indexed, "_index").select(name)
 
 
