@@ -7,9 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.divergence import source_divergence
 from tidemark.llm.exact_dedup import exact_duplicates
 from tidemark.llm.language_id import identify_languages
 from tidemark.llm.license_scan import find_licenses
+from tidemark.llm.mixing import mix_sources
 from tidemark.llm.packing import pack_documents
 from tidemark.llm.pieces import encode_pieces
 from tidemark.llm.sharding import shard_documents
@@ -89,3 +91,14 @@ def piece_encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"), F.array_max("ends").alias("source_bytes"))
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A mix of one and a half times all words, with the sources in the ratio 3 to 1 to 2 by turns."""
+    mix = mix_sources(spark, read_table(spark, data_dir, "documents"), weights=(3, 1, 2), share=1.5, max_repeats=2)
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def diverging_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart in their words, and which words set them off."""
+    return source_divergence(spark, read_table(spark, data_dir, "documents"), min_docs=10, top_terms=10)
