@@ -1,8 +1,8 @@
 """How much the sources of a language differ in their words.
 
-The index is built in one pass over the texts. Each task counts words in memory and, whenever
-its budget is full, hands out the counts as a run in the order of terms. Spark's sorted shuffle
-merges the runs of each hash shard, and one walk over a shard adds them up to frequencies.
+The index is built in one pass over the texts. Each task collects postings in memory and, whenever
+its budget is full, hands them out as a run in the order of terms, cut into blocks by hash shard.
+The runs of each shard are merged into frequencies.
 Sources are then compared in pairs: a sum over all terms as if neither source had any of them,
 corrected for the terms that one or both have.
 """
@@ -10,8 +10,10 @@ corrected for the terms that one or both have.
 from __future__ import annotations
 
 import re
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,9 @@ TERM_BYTES, WORD_BYTES = 150, 24  # per distinct term, and per word while a run
 BATCH_ROWS = 50_000
 SCALE = 1_000_000_000
 # The postings of a term in one language: documents that have it, and its count by source.
-POSTINGS_SQL = "lang string, term binary, docs long, sources array<string>, n array<long>"
+BLOCK_SQL = "shard int, block binary"  # a run's postings for one hash shard, as an Arrow message
+BLOCK = pa.schema([("shard", pa.int32()), ("block", pa.binary())])
+SHARDS_PER_PARTITION = 8
 POSTINGS = pa.schema([("lang", pa.string()), ("term", pa.binary()), ("docs", pa.int64()),
                       ("sources", pa.list_(pa.string())), ("n", pa.list_(pa.int64()))])
 COUNT_SQL = "lang string, term binary, source string, n long"
@@ -85,26 +89,33 @@ class Run:
         ends = np.append(np.searchsorted(postings // len(self.sources), rows), len(postings))
         names, langs, sources = (pa.array(list(c), t) for c, t in (
             (names, pa.binary()), (self.langs, pa.string()), (self.sources, pa.string())))
-        for at in range(0, len(rows), BATCH_ROWS):
-            part, cuts = rows[at:at + BATCH_ROWS], ends[at:at + BATCH_ROWS + 1]
-            own = slice(cuts[0], cuts[-1])
-            offsets = pa.array(cuts - cuts[0], pa.int32())
-            yield pa.RecordBatch.from_arrays([
-                langs.take(pa.array(part % len(langs))), names.take(pa.array(part // len(langs))),
-                pa.array(docs[at:at + BATCH_ROWS]),
-                pa.ListArray.from_arrays(offsets, sources.take(pa.array(postings[own] % len(sources)))),
-                pa.ListArray.from_arrays(offsets, pa.array(n[own]))], schema=POSTINGS)
-
-
-def _runs(batches, max_bytes: int) -> Iterator[pa.RecordBatch]:
+        offsets, own = pa.array(ends, pa.int32()), postings % len(sources)
+        yield pa.RecordBatch.from_arrays([
+            langs.take(pa.array(rows % len(langs))), names.take(pa.array(rows // len(langs))), pa.array(docs),
+            pa.ListArray.from_arrays(offsets, sources.take(pa.array(own))),
+            pa.ListArray.from_arrays(offsets, pa.array(n))], schema=POSTINGS)
+
+
+def _blocks(run: Run, shards: int) -> Iterator[pa.RecordBatch]:
+    """The run's postings by shard, each in the order of terms."""
+    for postings in run.batches():
+        shard = np.array([zlib.crc32(t) % shards for t in postings.column("term").to_pylist()], np.int32)
+        order = np.argsort(shard, kind="stable")
+        in_order, found = postings.take(pa.array(order)), shard[order]
+        cuts = np.append(np.flatnonzero(np.append(True, found[1:] != found[:-1])), len(found))
+        blocks = [in_order.slice(a, b - a).serialize().to_pybytes() for a, b in zip(cuts.tolist(), cuts[1:].tolist())]
+        yield pa.RecordBatch.from_arrays([pa.array(found[cuts[:-1]]), pa.array(blocks, pa.binary())], schema=BLOCK)
+
+
+def _runs(batches, max_bytes: int, shards: int) -> Iterator[pa.RecordBatch]:
     run = Run()
     for batch in batches:
         for lang, source, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
             run.add(lang, source, text.as_py() or b"")
             if run.full(max_bytes):
-                yield from run.batches()
+                yield from _blocks(run, shards)
                 run = Run()
-    yield from run.batches()
+    yield from _blocks(run, shards)
 
 
 def _merged(rows: pa.Table) -> pa.Table:
@@ -126,8 +137,11 @@ def _merged(rows: pa.Table) -> pa.Table:
 
 
 def _frequencies(batches, min_docs: int) -> Iterator[pa.RecordBatch]:
-    """Add up a shard's merged runs; terms in fewer than ``min_docs`` documents go."""
-    def counts(merged: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Merge the runs of each shard and add them up; terms in fewer than ``min_docs`` documents go."""
+    blocks = chain.from_iterable(zip(b.column(0).to_pylist(), b.column(1)) for b in batches)
+    for _, shard in groupby(blocks, key=lambda r: r[0]):
+        runs = pa.Table.from_batches([pa.ipc.read_record_batch(block.as_buffer(), POSTINGS) for _, block in shard])
+        merged = _merged(runs.take(pc.sort_indices(runs, [("term", "ascending"), ("lang", "ascending")])))
         kept = merged.filter(pa.array(merged.column("docs").to_numpy() >= min_docs)).combine_chunks()
         for batch in kept.to_batches():
             sources, n = batch.column("sources"), batch.column("n")
@@ -135,14 +149,6 @@ def _frequencies(batches, min_docs: int) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column("lang").take(row), batch.column("term").take(row),
                                               sources.flatten(), n.flatten()], schema=COUNT)
 
-    open_term = POSTINGS.empty_table()  # the last term of a batch may go on in the next one
-    for batch in batches:
-        if len(batch):
-            merged = _merged(pa.concat_tables([open_term, pa.Table.from_batches([batch]).cast(POSTINGS)]))
-            open_term = merged.slice(len(merged) - 1).combine_chunks()
-            yield from counts(merged.slice(0, len(merged) - 1))
-    yield from counts(open_term)
-
 
 def distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     """Whole part of (p - q)^2 / (p + q), exact for values up to 3 * 10^9."""
@@ -221,8 +227,10 @@ def term_frequencies(spark: SparkSession, docs: DataFrame, min_docs: int, lang_c
     ship_package(spark)
     name = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(a) for c, a in ((lang_col, "lang"), (source_col, "source"))]
     texts = docs.select(*name, F.col(text_col).cast("binary").alias("text"))
-    runs = texts.mapInArrow(lambda b: _runs(b, run_bytes), POSTINGS_SQL)
-    merged = runs.repartition("lang", "term").sortWithinPartitions("lang", "term")
+    # More shards than tasks bound what a task merges at once.
+    shards = SHARDS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    runs = texts.mapInArrow(lambda b: _runs(b, run_bytes, shards), BLOCK_SQL)
+    merged = runs.repartition("shard").sortWithinPartitions("shard")
     kept = write_table(spark, merged.mapInArrow(lambda b: _frequencies(b, min_docs), COUNT_SQL), "term-frequencies")
     groups = docs.select(*name).distinct()
     return kept, groups

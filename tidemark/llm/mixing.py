@@ -8,19 +8,29 @@ bucket's documents are looked at again, by their next bits, until one document i
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.llm.common import write_table
 from tidemark.operators.numbering import numbered
+from tidemark.session import ship_package
 
-WORD = r"[^\x20\x09-\x0D]+"
 BITS, DIGITS = 12, 5  # a place is read as five digits of 12 bits; so is the tie-break
 PLACES = ("place", "tie")
 
 
+def _with_size(batches) -> Iterator[pa.RecordBatch]:
+    """Replace each text, the last column, by its number of words: runs without ASCII white space."""
+    for batch in batches:
+        words = [len((text.as_py() or b"").split()) for text in batch.column(batch.num_columns - 1)]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(words, pa.int64())],
+                                         [*batch.schema.names[:-1], "size"])
+
+
 def _digit(level: int) -> tuple[str, int, Column]:
     """The column that a level of refinement reads, the bits right of its digit, and the digit."""
     name, shift = PLACES[level // DIGITS], BITS * (DIGITS - 1 - level % DIGITS)
@@ -92,12 +102,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, weights: Sequence[float],
     of rows that repeat an id and text any may be the ones taken; other columns are ignored; an
     empty table gives an empty result.
     """
-    size = F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long")
+    ship_package(spark)
     place = F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.col(text_col)), 4)
     tie = F.shiftrightunsigned(F.xxhash64(F.monotonically_increasing_id()), 4)
-    sizes = write_table(spark, docs.select(
-        F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), size.alias("size"), place.alias("place"),
-        tie.alias("tie")), "mix-sizes")
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), place.alias("place"),
+                       tie.alias("tie"), F.col(text_col).cast("binary").alias("size"))
+    sizes = write_table(spark, rows.mapInArrow(_with_size, T.StructType([*rows.schema[:-1], T.StructField("size", T.LongType())])),
+                        "mix-sizes")
     targets = source_targets(spark, sizes, weights, share, max_repeats)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     budgets = write_table(spark, targets.withColumn("whole", whole).withColumn(
