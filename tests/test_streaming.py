@@ -20,8 +20,7 @@ def _small(data_root):
 def test_routed_stream_keeps_other_tables_apart(spark, data_root):
     work = new_work_dir(spark, "test-route")
     tables = {"shop_product": f"{work}/product", "crm_member": f"{work}/member"}
-    capture.route_into_tables(spark, _small(data_root), tables, f"{work}/side", f"{work}/cp",
-                              name_glob="change_events.parquet")
+    capture.route_into_tables(spark, os.path.join(_small(data_root), "change_events.parquet"), tables, f"{work}/side", f"{work}/cp")
     got = sorted([("product_lake", r.id, r.name) for r in change_table.current(spark, tables["shop_product"], ["id"]).collect()]
                  + [("member_lake", r.id, r.name) for r in change_table.current(spark, tables["crm_member"], ["id"]).collect()])
     assert got == sorted(tuple(r) for r in duckdb_over(_small(data_root)).sql(lookup_sql.ROUTED_KEYED_TABLES).fetchall())

@@ -22,7 +22,7 @@ from tidemark.plans.cdc_jobs import current_members, current_purchases, product_
 from tidemark.plans.lookup_jobs import PROFILE_FIELDS, json_store, kv_final
 from tidemark.session import new_work_dir, ship_package, work_root, written
 from tidemark.streaming import jobs
-from tidemark.tables import read_table
+from tidemark.tables import read_table, table_path
 
 
 def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def audience_by_site_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impressions and distinct users per hour, site and age group. The impressions are loaded as a
     stream; each counts once, as first delivered, in the hour of its event, however late it comes."""
     work = new_work_dir(spark, "audience")
-    stream = jobs.read_files(spark, data_dir, jobs.IMPRESSION_SCHEMA, "impressions.parquet")
+    stream = jobs.read_files(spark, table_path(data_dir, "impressions"), jobs.IMPRESSION_SCHEMA)
     jobs.run_query(stream.writeStream.foreachBatch(
         lambda batch, n: change_table.append(spark, batch, f"{work}/impressions", n) and None)
         .option("checkpointLocation", f"{work}/checkpoint").start())
