@@ -9,7 +9,7 @@ share of all changes is folded inside each map task before the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -135,14 +135,16 @@ def record_id(key: str = "id", image_is_json: bool = False) -> Column:
     return F.coalesce(F.col(f"after.{key}"), F.col(f"before.{key}"))
 
 
-def expand_changelog(changes: DataFrame, mode: str = "changelog", key: str = "id") -> DataFrame:
+def expand_changelog(changes: DataFrame, mode: str = "changelog",
+                     key: Callable[[Column], Column] = lambda image: image["id"]) -> DataFrame:
     """Expand row-change envelopes into changelog rows, with no shuffle.
 
     ``mode='changelog'``: ``r``/``c`` give ``+I`` from after; ``u`` gives ``-U`` from
     before then ``+U`` from after; ``d`` gives ``-D`` from before.
     ``mode='upsert'``: as above without ``-U`` rows, except that an update-before
     whose ``+U`` does not carry the same key (a key change, or a missing after
-    image) becomes ``-D``; that is the stream a keyed sink applies.
+    image) becomes ``-D``; that is the stream a keyed sink applies. ``key`` gives a row's
+    key from its image.
     A needed image that is NULL gives no row. Adds ``kind``, ``kind_rank`` and
     ``image``; other columns of ``changes`` are carried.
     """
@@ -155,7 +157,7 @@ def expand_changelog(changes: DataFrame, mode: str = "changelog", key: str = "id
     if mode == "changelog":
         upd = F.array(ub, ua)
     elif mode == "upsert":
-        lone = after.isNull() | ~before[key].eqNullSafe(after[key])
+        lone = after.isNull() | ~key(before).eqNullSafe(key(after))
         upd = F.when(lone, F.array(de, ua)).otherwise(F.array(ua))
     else:
         raise ValueError(f"unknown mode {mode!r}")

@@ -107,37 +107,42 @@ def lookup_kv_field(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("log_id", "user_id", "city")
 
 
-def lookup_refresh(spark: SparkSession, data_dir: str, ttl_seconds: int = 3600) -> DataFrame:
-    """Impressions enriched from a store that changes while they arrive; each impression
-    sees the store as it was when its cached copy was loaded, at most ``ttl_seconds`` old.
+def with_store_profile(impressions: DataFrame, writes: DataFrame, ttl_seconds: int) -> DataFrame:
+    """Impressions with the ``profile`` that the store held at ``_reload``, the last multiple of the TTL
+    before they arrived.
 
-    The cache is reloaded at every multiple of the TTL. An impression arriving at t
-    sees the store at the last reload instant r <= t. The store at each reload is
-    found per key from writes pre-aggregated per (key, reload period), so the
-    window below holds at most two rows per key and period.
+    The store at an instant has, per key, the write with the greatest ``seq`` until then. Writes are
+    pre-aggregated per key and period, so the window holds at most two rows per key and period.
     """
     if ttl_seconds < 0:
         raise ValueError("ttl_seconds must not be negative")
     ttl_us = max(1, ttl_seconds * 1_000_000)  # without a TTL every instant is a reload
-    imps = _impressions(spark, data_dir).withColumn(
-        "_reload", F.floor(ntz_as_utc_micros("arrival_ts") / ttl_us).cast("bigint"))
-    writes = read_table(spark, data_dir, "kv_writes").where(F.col("db") == 0)
+    imps = impressions.withColumn("_reload", F.floor(ntz_as_utc_micros("arrival_ts") / ttl_us).cast("bigint"))
     # A write is visible from the first reload at or after it.
-    per_period = (writes.withColumn("_reload", F.ceil(F.unix_micros("written_at") / ttl_us).cast("bigint"))
-                  .groupBy("key", "_reload")
-                  .agg(F.max_by(F.struct("op", "value"), "seq").alias("w")))
+    per_period = (writes.where(F.col("db") == 0)
+                  .withColumn("_reload", F.ceil(F.unix_micros("written_at") / ttl_us).cast("bigint"))
+                  .groupBy("key", "_reload").agg(F.max(F.struct("seq", "op", "value")).alias("w")))
     needed = imps.where(F.col("user_id").isNotNull()).select(F.col("user_id").alias("key"), "_reload").distinct()
     events = (per_period.select("key", "_reload", F.lit(0).alias("_side"), "w")
               .unionByName(needed.select("key", "_reload", F.lit(1).alias("_side"),
                                          F.lit(None).cast(per_period.schema["w"].dataType).alias("w"))))
-    asof = F.last("w", ignorenulls=True).over(
+    newest = F.max("w").over(
         Window.partitionBy("key").orderBy("_reload", "_side").rowsBetween(Window.unboundedPreceding, 0))
-    state = (events.withColumn("_state", asof).where(F.col("_side") == 1)
-             .select("key", "_reload",
+    state = (events.withColumn("_state", newest).where(F.col("_side") == 1)
+             .select("key", F.col("_reload").alias("_period"),
                      F.when(F.col("_state.op") == "set",
                             json_profile(F.col("_state.value"), PROFILE_FIELDS)).alias("profile")))
-    out = imps.join(state, (imps.user_id == state.key) & (imps._reload == state._reload), "left")
-    rows = written(spark, out.select(imps._reload.alias("_reload"), "log_id", "user_id",
+    return imps.join(state, (imps.user_id == state.key) & (imps._reload == state._period), "left").drop("key", "_period")
+
+
+def lookup_refresh(spark: SparkSession, data_dir: str, ttl_seconds: int = 3600) -> DataFrame:
+    """Impressions enriched from a store that changes while they arrive; each impression
+    sees the store as it was when its cached copy was loaded, at most ``ttl_seconds`` old.
+
+    The cache is reloaded at every multiple of the TTL.
+    """
+    out = with_store_profile(_impressions(spark, data_dir), read_table(spark, data_dir, "kv_writes"), ttl_seconds)
+    rows = written(spark, out.select("_reload", "log_id", "user_id",
                                      F.col("profile.age").alias("age"), F.col("profile.sex").alias("sex"),
                                      F.col("profile").isNotNull().alias("_hit")), "refresh-lookup")
     # Lookups and hits per reload period: what each cache generation served.

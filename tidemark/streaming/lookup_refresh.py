@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators import change_table
 from tidemark.operators.lookup import lookup
 from tidemark.streaming.jobs import run_query
 
@@ -62,3 +63,24 @@ def enrich_stream(spark: SparkSession, facts: DataFrame, cache: DimensionCache,
     if interval:
         writer = writer.trigger(processingTime=interval)
     run_query(writer.start(), stop_after_batches)
+
+
+def enrich_from_growing_store(spark: SparkSession, facts: DataFrame, writes: str, table: str, checkpoint: str,
+                              as_of: Callable[[DataFrame, DataFrame], DataFrame], hit_column: str,
+                              stop_after_batches: int | None = None) -> None:
+    """Enrich landed files of ``facts`` from a store whose write log, the Parquet folder ``writes``, goes on growing.
+
+    Every trigger lists the log anew, and ``as_of(batch, log)`` looks each row up in the store of its own
+    time, so writes made after the start are seen and those made later than a row aren't. Rows are
+    appended to the merge-on-read table ``table`` under the trigger's number: a trigger repeated after a
+    stop adds none. Its lookups and hits go to ``<table>/hits``.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        seen = Observation(f"hits_{batch_id}")
+        rows = as_of(batch, spark.read.parquet(writes)).observe(
+            seen, F.count(F.lit(1)).alias("lookups"), F.count(F.col(hit_column)).alias("hits"))
+        if change_table.append(spark, rows, table, batch_id):
+            spark.createDataFrame([(batch_id, seen.get["lookups"], seen.get["hits"])], "batch long, lookups long, hits long") \
+                .coalesce(1).write.mode("overwrite").parquet(f"{table}/hits/batch_id={batch_id}")
+
+    run_query(facts.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).start(), stop_after_batches)
