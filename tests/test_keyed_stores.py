@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.test_audit_jobs import changes
 from tests.test_brute_force import _messages
-from tidemark.operators import cdc, keyed_lake, lake
+from tidemark.operators import keyed_lake, lake
 from tidemark.plans import lake_jobs, lookup_jobs, stream_jobs
 from tidemark.session import new_work_dir
 
