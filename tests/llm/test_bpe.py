@@ -12,7 +12,7 @@ from tidemark.llm.bpe import TextEncoder, read_model
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 PARTS = ["The", "word", "École", "straße", "don't", "'ll", "'tis", " ", "  ", "\n", "\t", "\r\n", ".", ", ", "12", "x7",
-         "<|endoftext|>", "é", "日本", "😀", " ", "\x1c", "ª", "«", "İ", "--", "'", "ʼ", "̀", "Σ", "", "\x00"]
+         "<|endoftext|>", "é", "日本", "😀", " ", "\x1c", "ª", "«", "İ", "--", "'", "ʼ", "̀", "Σ", "Ⱥb", "ɎȾ", "", "\x00"]
 
 
 @pytest.fixture(scope="module")

@@ -57,7 +57,7 @@ class PieceIds(dict):
 def mark_word_ends(text: str) -> str:
     """The words of a lower-cased plain text, each followed by a NUL character, without white space."""
     codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
-    kinds = KINDS[codes]
+    kinds = KINDS[np.minimum(codes, len(KINDS) - 1)]  # the lower case of some letters lies beyond; the last kind is a letter
     ends = (kinds != BLANK) & ((kinds == DIGIT) | (kinds != np.append(kinds[1:], BLANK)))
     copies = (kinds != BLANK) + ends.astype(np.int64)
     marked = np.repeat(codes, copies)
