@@ -14,12 +14,12 @@ from pyspark.sql import types as T
 from tidemark.functions import protobuf_schema as ps
 from tidemark.functions.columns import ntz_as_utc_micros, processing_time, utc_wall_time_of_seconds
 from tidemark.functions.json_ops import parse_object
-from tidemark.operators import change_table, kv
+from tidemark.operators import change_table, key_table, kv
 from tidemark.operators import protobuf as pb
 from tidemark.operators.lookup import lookup
 from tidemark.operators.udf import insert_by_position, map_rows, with_computed
 from tidemark.plans.cdc_jobs import current_members, current_purchases, product_changes
-from tidemark.plans.lookup_jobs import PROFILE_FIELDS, json_store, kv_final
+from tidemark.plans.lookup_jobs import PROFILE_FIELDS, json_store
 from tidemark.session import new_work_dir, ship_package, work_root, written
 from tidemark.streaming import jobs
 from tidemark.tables import read_table, table_path
@@ -46,28 +46,38 @@ def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kv_store_compact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store's contents at its last write, without expired entries, written as a new base:
-    later writes applied to it give the same store as the whole write log."""
-    writes = read_table(spark, data_dir, "kv_writes")
+    """The store's contents at its last write, without expired entries, as the new base that lookups
+    read: later writes applied to it give the same store as the whole write log."""
+    writes, store = read_table(spark, data_dir, "kv_writes"), key_table.new_store("compacted")
     last = writes.agg(F.max(F.unix_micros("written_at"))).first()[0]
-    return written(spark, kv.alive_at(writes, F.timestamp_micros(F.lit(last).cast("long"))).select(
-        "db", "key", "field", "value", "seq", "written_at", "expires_at"), "kv-base")
+    key_table.replace_base(spark, kv.alive_at(writes, F.timestamp_micros(F.lit(last).cast("long"))), store)
+    return spark.table(store).select("db", "key", "field", "value", "seq", "written_at", "expires_at")
 
 
 def member_store_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The commands that bring the store's JSON profiles in line with the current members, written
-    as the next entries of its write log. Once they are applied, nothing is left to do."""
+    """The commands that bring the store's JSON profiles in line with the current members, applied to
+    the store. After that nothing is left to do."""
+    return sync_members(spark, data_dir, key_table.load(
+        spark, read_table(spark, data_dir, "kv_writes").where("db = 0"), key_table.new_store("members")))
+
+
+def sync_members(spark: SparkSession, data_dir: str, store: str) -> DataFrame:
+    """Apply to ``store`` what its database 0 lacks of the current members; returns these commands."""
     wanted = current_members(spark, data_dir).where(F.col("user_code").isNotNull()).groupBy("user_code").agg(
         F.max_by(F.struct(F.col("age_band").alias("age"), "sex"), "id").alias("want"))
     held = parse_object("value", T.StructType([T.StructField(n, T.StringType()) for n, _ in PROFILE_FIELDS]))
-    present = kv_final(spark, data_dir, 0).select("key", held.alias("held"), F.lit(True).alias("present"))
+    present = spark.table(store).where("db = 0").select("key", held.alias("held"))
     both = wanted.join(present, F.col("user_code") == F.col("key"), "full")
     is_set = F.col("want").isNotNull()
     differs = F.col("held").isNull() | ~(F.col("held.age").eqNullSafe(F.col("want.age"))
                                          & F.col("held.sex").eqNullSafe(F.col("want.sex")))
-    return written(spark, both.where(~is_set | differs).select(
+    commands = written(spark, both.where(~is_set | differs).select(
         F.when(is_set, "set").otherwise("del").alias("op"), F.coalesce("user_code", "key").alias("key"),
         "want.age", "want.sex", F.to_json("want").alias("value")), "store-commands")
+    key_table.apply_writes(spark, commands.select(
+        F.lit(0).alias("db"), "key", F.lit(None).cast("string").alias("field"), "value", "op",
+        F.lit(None).cast("long").alias("ttl_seconds")), store)
+    return commands
 
 
 def audience_by_site_hour(spark: SparkSession, data_dir: str) -> DataFrame:

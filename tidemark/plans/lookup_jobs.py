@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions.columns import epoch_millis_text, ntz_as_utc_micros, text_to_int, utc_instant
 from tidemark.functions.json_ops import encode_without_empty, json_object_to_text_map, jsonp, parse_object
-from tidemark.operators import cdc, kv
+from tidemark.operators import cdc, key_table, kv
 from tidemark.operators.constraints import key_violations
 from tidemark.operators.lookup import json_profile, lookup, pairs_value
 from tidemark.operators.udf import PAIR_ITEMS_TYPE, PairItems, as_view, register_sql_function, register_table_function
@@ -63,12 +63,19 @@ def lookup_inner(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impressions_enrich_kv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Impressions with age and sex from the store's JSON profiles by user code, written to a
-    table. The store's contents come from its write log, so this is a join; a store that
-    answers requests is read with ``tidemark.operators.lookup.batched_fetch``."""
-    out = lookup(_impressions(spark, data_dir), json_store(spark, data_dir), F.col("user_id"), "key")
-    return written(spark, out.select("log_id", "user_id", "event_ts", F.col("profile.age").alias("age"),
-                                     F.col("profile.sex").alias("sex")), "enriched-kv")
+    """Impressions with age and sex from the store's JSON profiles by user code, written to a table.
+
+    The store is loaded from its write log once, as a table bucketed by key. The impressions then ask it
+    for their keys, each once. A store that answers requests is read with
+    ``tidemark.operators.lookup.batched_fetch`` instead."""
+    store = key_table.load(spark, read_table(spark, data_dir, "kv_writes").where("db = 0"), key_table.new_store("profiles"))
+    return written(spark, enriched_from_store(spark, _impressions(spark, data_dir), store), "enriched-kv")
+
+
+def enriched_from_store(spark: SparkSession, impressions: DataFrame, store: str) -> DataFrame:
+    """Impressions with the age and sex that the store's database 0 has for their user."""
+    out = key_table.enrich(spark, impressions, F.col("user_id"), store, 0, json_profile("value", PROFILE_FIELDS))
+    return out.select("log_id", "user_id", "event_ts", F.col("found.age").alias("age"), F.col("found.sex").alias("sex"))
 
 
 def impressions_enrich_kv_hash(spark: SparkSession, data_dir: str) -> DataFrame:
