@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.llm.byte_network import ByteNetwork, train, windows_of
 from tidemark.llm.common import row_key, stored
@@ -56,14 +57,16 @@ def fit_languages(docs: DataFrame, docs_per_language: int = 400, windows_per_doc
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, network: ByteNetwork | None = None,
-                       id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+                       id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
+                       keep_row: bool = False) -> DataFrame:
     """Predict the language of every whole text, with a given network or one fitted to ``docs``.
 
     Returns one row per document: row_key, doc_id, held_out, lang_pred, score (the mean
     probability over the text's windows). A null text, or one without a letter, is "und"
     with score 0, and only such a text is. If there was nothing to learn from, the other texts
     have a null lang_pred and score. Null ids and labels are allowed; repeated rows are
-    predicted each; other columns are ignored.
+    predicted each; other columns are ignored. An empty table gives an empty result. With
+    ``keep_row`` the whole row comes along as ``source``, so nothing needs to be joined back.
     """
     ship_package(spark)
     docs = stored(spark, docs)
@@ -86,10 +89,10 @@ def identify_languages(spark: SparkSession, docs: DataFrame, network: ByteNetwor
                 langs.append(network.classes[int(total.argmax())])
                 scores.append(min(1.0, float(total.max())))
             yield pa.RecordBatch.from_arrays([*batch.columns[2:], pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
-                                             names=["row_key", "doc_id", "held_out", "lang_pred", "score"])
+                                             names=[*batch.schema.names[2:], "lang_pred", "score"])
 
-    return docs.select(
+    rows = docs.select(
         text_col, F.coalesce(F.col(text_col).rlike("\\p{L}"), F.lit(False)).alias("known"),
-        row_key(docs).alias("row_key"), F.col(id_col).alias("doc_id"), held_out(id_col).alias("held_out")).mapInArrow(
-            predict, f"row_key struct<file:bigint,row:bigint>, doc_id {dict(docs.dtypes)[id_col]}, held_out boolean, "
-                     "lang_pred string, score double")
+        row_key(docs).alias("row_key"), F.col(id_col).alias("doc_id"), held_out(id_col).alias("held_out"),
+        *([F.struct(*docs.columns).alias("source")] if keep_row else []))
+    return rows.mapInArrow(predict, T.StructType(rows.schema.fields[2:]).add("lang_pred", "string").add("score", "double"))
