@@ -20,10 +20,13 @@ from tidemark.tables import read_table
 
 
 def with_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in no language: those without a letter. The others stay, whether or not
-    there are labels to tell their languages by."""
-    docs = stored(spark, docs)
-    return without_rows(spark, docs, identify_languages(spark, docs).where(F.col("lang_pred") == UNKNOWN))
+    """Drop documents in no language: those without a letter, null texts included. The others stay, and
+    those without a ``lang`` get the predicted one, if there are labels to learn languages from."""
+    found = identify_languages(spark, docs, keep_row=True)
+    known = found.where(F.col("lang_pred").isNull() | (F.col("lang_pred") != UNKNOWN))
+    columns = {c: F.col("source")[c] for c in docs.columns}
+    return known.select(*(c.alias(name) for name, c in (
+        columns | {"lang": F.coalesce(columns["lang"], "lang_pred")}).items()))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
