@@ -3,6 +3,8 @@ as of an instant, and what each daily compaction changed."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,6 +13,7 @@ from tidemark.functions.columns import utc_date
 from tidemark.functions.envelope import KEY_IMAGE
 from tidemark.functions.json_ops import canonical_object
 from tidemark.operators import cdc, change_table
+from tidemark.operators.json_schema import discover_fields, typed
 from tidemark.plans.cdc_jobs import current_purchases, first_landed_messages, product_changes
 from tidemark.session import new_work_dir, written
 
@@ -120,3 +123,20 @@ def compaction_effect(spark: SparkSession, table: str, key: list[str], previous:
     return both.groupBy("topic").agg(
         F.count_if(is_ & ~was).alias("inserted"), F.count_if(is_ & was & (F.col("before") != F.col("after"))).alias("updated"),
         F.count_if(was & ~is_).alias("deleted"), F.count_if(is_).alias("live_rows"))
+
+
+def landing_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields of every captured table with their types, found in its row images. Each table's landed
+    rows are readable by name then, as a view ``<server>_<database>_<table>`` with these columns."""
+    changes = cdc.row_changes(first_landed_messages(spark, data_dir))
+    images = written(spark, changes.select("topic", "op", "src_file", "src_pos", F.posexplode(F.array("before", "after")).alias(
+        "is_after", "image")).where(F.col("image").isNotNull()), "row-images")
+    fields = written(spark, discover_fields(spark, images, "topic", ["src_file", "src_pos"]), "row-fields")
+    tables: dict[str, list[tuple[str, str]]] = {}
+    for topic, field, kind in fields.select("topic", "field", "column_type").orderBy("topic", "first", "field").collect():
+        tables.setdefault(topic, []).append((field, kind))  # the schemas themselves, a row per column
+    for topic, columns in tables.items():
+        landed = images.where((F.col("topic") == topic) & (F.col("is_after") == 1) & (F.col("op") != "d"))
+        typed(landed, columns).createOrReplaceTempView(re.sub(r"\W", "_", topic))
+    return fields.select("topic", "field", "column_type", "required", "images", "nulls",
+                         F.col("first.src_file").alias("first_file"), F.col("first.src_pos").alias("first_pos"))
