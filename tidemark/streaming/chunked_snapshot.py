@@ -16,8 +16,8 @@ from pyspark.sql import types as T
 
 from tidemark.operators import cdc, change_table
 from tidemark.operators.lake import path_exists
-from tidemark.streaming.jobs import MESSAGE_SCHEMA, read_files, run_query, start_stateful
-from tidemark.streaming.landings import first_landings
+from tidemark.streaming.jobs import MESSAGE_SCHEMA, read_files, run_query
+from tidemark.streaming.landings import each_message_once
 
 Position = tuple[str, int]
 BOUNDS = "struct<src_file: string, src_pos: bigint>"
@@ -63,8 +63,8 @@ def follow_log(spark: SparkSession, source: str, topic: str, image: T.StructType
         changes = cdc.row_changes(batch, image).select("op", "before", "after", "src_file", "src_pos")
         change_table.append(spark, row_events(changes), f"{path}/log", batch_id)
 
-    run_query(start_stateful(spark, first_landings(log).writeStream.foreachBatch(write)
-                             .option("checkpointLocation", checkpoint)), stop_after_batches)
+    run_query(log.writeStream.foreachBatch(each_message_once(write, f"{checkpoint}-messages"))
+              .option("checkpointLocation", checkpoint).start(), stop_after_batches)
 
 
 def snapshot_then_changes(spark: SparkSession, path: str, chunk_of: Column) -> DataFrame:
