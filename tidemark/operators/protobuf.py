@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tidemark.functions import protobuf_schema as ps
 
 STATUS_OK, STATUS_NULL, STATUS_CORRUPT = "ok", "null", "corrupt"
+BATCH_ROWS, BATCH_BYTES = 2000, 4 << 20  # what a Python step holds as plain values at a time
 
 
 def _wrap32(v: int) -> int:
@@ -119,7 +120,7 @@ def decode(df: DataFrame, column: str, descriptor_set: bytes, keep: Sequence[str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cls = ps.message_class(ps.message_descriptor(descriptor_set=descriptor_set))
-        for batch in batches:
+        for batch in (b.slice(start, BATCH_ROWS) for b in batches for start in range(0, b.num_rows, BATCH_ROWS)):
             cols = {n: [] for n in names}
             statuses = []
             for data in batch.column(column).to_pylist():
@@ -225,23 +226,31 @@ def split_frames(df: DataFrame, column: str, keep: Sequence[str] = ()) -> DataFr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            blobs = batch.column(column).to_pylist()
-            idx, nos, frames, complete = [], [], [], []
-            for row, data in enumerate(blobs):
-                for no, (frame, ok) in enumerate(frames_of(data or b"")):
-                    idx.append(row)
-                    nos.append(no)
-                    frames.append(frame)
-                    complete.append(ok)
-            taken = batch.take(pa.array(idx, type=pa.int64())) if keep else None
-            arrays = [taken.column(k) for k in keep] if keep else []
-            arrays += [pa.array(nos, type=pa.int32()), pa.array(frames, type=pa.binary()),
-                       pa.array(complete, type=pa.bool_())]
-            yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+            yield from frame_batches(batch, column, keep, arrow_schema)
 
     return df.select(*keep, column).mapInArrow(run, out_schema)
 
 
+def frame_batches(batch: pa.RecordBatch, column: str, keep: Sequence[str], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The frames of a batch of blobs, in batches of bounded size, so that a task holds few of them at a time."""
+    def out() -> pa.RecordBatch:
+        rows, *values = zip(*found)
+        taken = [batch.column(k).take(pa.array(rows, type=pa.int64())) for k in keep]
+        return pa.RecordBatch.from_arrays(taken + [pa.array(v, type=t) for v, t in zip(values, schema.types[len(keep):])],
+                                          schema=schema)
+
+    found, size = [], 0
+    for row, data in enumerate(batch.column(column)):
+        for no, (frame, complete) in enumerate(frames_of(data.as_py() or b"")):
+            found.append((row, no, frame, complete))
+            size += len(frame)
+            if len(found) >= BATCH_ROWS or size >= BATCH_BYTES:
+                yield out()
+                found, size = [], 0
+    if found:
+        yield out()
+
+
 def frames_of(data: bytes) -> Iterator[tuple[bytes, bool]]:
     """Frames of one blob as (bytes, complete)."""
     pos, n = 0, len(data)
